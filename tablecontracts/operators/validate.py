@@ -227,14 +227,18 @@ def unique_stats(df: DataFrame, column: str, dtype: T.DataType, group_by: list[s
     return per_value.agg(*agg)
 
 
-def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules") -> DataFrame:
+def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules",
+                group_by: list[str] | tuple = ()) -> DataFrame:
     """Add the sorted positions of the row-level rules each row breaks.
 
-    Uniqueness is judged against the whole table: a row breaks it when its
-    present value occurs on two or more rows.  The repeated values come from
-    the same partially combined grouped count as :func:`unique_stats` and are
-    joined back on the value, so no group of rows is gathered in one place.
+    Uniqueness is judged against the whole table (or within each group of
+    ``group_by``): a row breaks it when its present value occurs on two or
+    more rows.  The repeated values come from a grouped count that Spark
+    combines per partition; they are joined back on the value, and adaptive
+    execution splits a skewed value's rows across tasks, so no group of rows
+    is gathered in one place.
     """
+    group_by = list(group_by)
     bindings = bind_suite(suite, df.schema)
     flags: list[Column] = []
     out = df
@@ -242,14 +246,19 @@ def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules") -> Da
         if b.error is not None:
             continue
         if b.rule.check_type == UNIQUE:
-            key = f"__dup{i}"
-            dups = (df.select(col(b.column).alias(key))
+            key, hit = f"__dup{i}", f"__dup{i}_hit"
+            gkeys = [f"__dup{i}_g{j}" for j in range(len(group_by))]
+            dups = (df.select(*[col(g).alias(k) for g, k in zip(group_by, gkeys)],
+                              col(b.column).alias(key))
                     .where(is_present(F.col(key), b.dtype))
-                    .groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                    .groupBy(*gkeys, key).agg(F.count(F.lit(1)).alias("__n"))
                     .where(F.col("__n") > 1)
-                    .select(key, F.lit(True).alias(key + "_hit")))
-            out = out.join(dups, col(b.column) == F.col(key), "left").drop(key)
-            flags.append(F.when(F.col(key + "_hit"), F.lit(b.rule.rule_pos)))
+                    .select(*gkeys, key, F.lit(True).alias(hit)))
+            cond = col(b.column) == F.col(key)
+            for g, k in zip(group_by, gkeys):
+                cond = cond & (col(g) == F.col(k))
+            out = out.join(dups, cond, "left").drop(key, *gkeys)
+            flags.append(F.when(F.col(hit), F.lit(b.rule.rule_pos)))
             continue
         cond = breaks(b)
         if cond is not None:
