@@ -63,9 +63,10 @@ def breaks(b: Binding) -> Column | None:
 
     Missing values break only ``not_null``; the value checks skip them.
     """
-    r, c, dt = b.rule, col(b.column) if b.column else None, b.dtype
-    if b.error is not None:
+    r, dt = b.rule, b.dtype
+    if b.error is not None or r.check_type not in (NOT_NULL, LENGTH_EQUALS, DIGITS, BETWEEN, IN_SET):
         return None
+    c = col(b.column)
     if r.check_type == NOT_NULL:
         return is_missing(c, dt)
     present = is_present(c, dt)
