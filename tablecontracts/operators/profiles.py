@@ -79,8 +79,8 @@ def string_length_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     agg, structs = [], []
     for i, name in enumerate(columns):
         c = col(name)
-        blank = c.rlike(r"^\s*\z")
-        padded = ~blank & c.rlike(r"^\s|\s\z")
+        blank = c.rlike(r"(?U)^\s*\z")
+        padded = ~blank & c.rlike(r"(?U)^\s|\s\z")
         agg += [F.count(c).alias(f"p{i}"), F.min(F.length(c)).alias(f"mn{i}"),
                 F.max(F.length(c)).alias(f"mx{i}"), F.max(F.octet_length(c)).alias(f"b{i}"),
                 _count_if(blank).alias(f"bl{i}"), _count_if(padded).alias(f"pd{i}"),
@@ -129,14 +129,24 @@ def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.01) -> Dat
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct present values per column."""
-    fields = df.schema.fields
-    agg = [F.approx_count_distinct(F.when(is_present(col(f.name), f.dataType), col(f.name)), rsd)
-           .alias(f"d{i}") for i, f in enumerate(fields)]
-    structs = [F.struct(F.lit(f.name).alias("column_name"),
-                        F.col(f"d{i}").cast("double").alias("approx_distinct"))
-               for i, f in enumerate(fields)]
-    return df.agg(*agg).select(F.inline(F.array(*structs)))
+    """HyperLogLog++ estimate of distinct present values per column.
+
+    Each row gives one (column, 64-bit hash of the value) cell per column and
+    one sketch per column is built with a grouped aggregate: every partition
+    keeps one small sketch per column and only those are shuffled.  Floats
+    are normalized first so that -0.0 and 0.0 count once.
+    """
+    cells = []
+    for i, f in enumerate(df.schema.fields):
+        c = col(f.name)
+        v = (c + F.lit(0.0)) if is_float(f.dataType) else c
+        cells.append(F.struct(F.lit(i).alias("i"),
+                              F.when(is_present(c, f.dataType), F.xxhash64(v)).alias("h")))
+    names = F.array(*[F.lit(f.name) for f in df.schema.fields])
+    counted = (df.select(F.inline(F.array(*cells)))
+               .groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("d")))
+    return counted.select(F.element_at(names, F.col("i") + 1).alias("column_name"),
+                          F.col("d").cast("double").alias("approx_distinct"))
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], quantiles=QUANTILES,

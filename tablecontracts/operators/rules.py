@@ -153,14 +153,13 @@ def load_suites(catalog: DataFrame, suite_name: str | None = None) -> list[Suite
     """
     if suite_name is not None:
         catalog = catalog.where(F.col("suite_name") == suite_name)
-    rows = catalog.dropDuplicates(["suite_name", "rule_pos"]).collect()
-    by_suite: dict[str, list[Rule]] = {}
-    for row in rows:
+    by_suite: dict[str, dict[int, Rule]] = {}
+    for row in catalog.collect():
         r = rule_from_row(row)
-        by_suite.setdefault(r.suite_name, []).append(r)
+        by_suite.setdefault(r.suite_name, {}).setdefault(r.rule_pos, r)
     suites = []
     for name in sorted(by_suite):
-        rules = tuple(sorted(by_suite[name], key=lambda r: r.rule_pos))
+        rules = tuple(sorted(by_suite[name].values(), key=lambda r: r.rule_pos))
         targets = {r.target_table for r in rules}
         suites.append(Suite(name, targets.pop() if len(targets) == 1 else None, rules))
     return suites

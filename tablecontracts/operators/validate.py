@@ -10,6 +10,9 @@ rule, unioned; nothing is collected.
 
 With ``group_by`` the same suite is judged separately within each group (for
 example per source file), in the same passes.
+
+Expressions are written as SQL text (one call into Spark per expression),
+which keeps planning fast for wide suites.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecontracts.functions.columns import col, is_integer, is_missing, is_present, is_string
+from tablecontracts.functions import sqltext as S
+from tablecontracts.functions.columns import col, is_float, is_present, is_string
 from tablecontracts.operators.rules import (
     BETWEEN,
     COLUMN_EXISTS,
@@ -53,82 +57,94 @@ RESULT_SCHEMA = T.StructType([
 ])
 RESULT_COLUMNS = [f.name for f in RESULT_SCHEMA.fields]
 
+VALUE_CHECKS = (NOT_NULL, LENGTH_EQUALS, DIGITS, BETWEEN, IN_SET)
+
 
 def bind_suite(suite: Suite, schema: T.StructType) -> list[Binding]:
     return [bind(r, schema) for r in suite.rules]
 
 
-def breaks(b: Binding) -> Column | None:
-    """True when a row breaks a bound row-level rule (uniqueness excluded).
+def missing_sql(column: str, dtype: T.DataType) -> str:
+    c = S.ident(column)
+    return f"({c} IS NULL OR isnan({c}))" if is_float(dtype) else f"({c} IS NULL)"
+
+
+def present_sql(column: str, dtype: T.DataType) -> str:
+    return f"(NOT {missing_sql(column, dtype)})"
+
+
+def breaks_sql(b: Binding) -> str | None:
+    """SQL predicate: the row breaks this bound row-level rule.
 
-    Missing values break only ``not_null``; the value checks skip them.
+    Uniqueness is not a per-row predicate and gives None, as do rules that
+    cannot run.  Missing values break only ``not_null``.
     """
     r, dt = b.rule, b.dtype
-    if b.error is not None or r.check_type not in (NOT_NULL, LENGTH_EQUALS, DIGITS, BETWEEN, IN_SET):
+    if b.error is not None or r.check_type not in VALUE_CHECKS:
         return None
-    c = col(b.column)
     if r.check_type == NOT_NULL:
-        return is_missing(c, dt)
-    present = is_present(c, dt)
+        return missing_sql(b.column, dt)
+    c = S.ident(b.column)
+    present = present_sql(b.column, dt)
+    text = c if is_string(dt) else f"CAST({c} AS STRING)"
     if r.check_type == LENGTH_EQUALS:
-        text = c if is_string(dt) else c.cast("string")
-        return present & (F.length(text) != F.lit(r.length))
+        return f"({present} AND length({text}) <> {int(r.length)})"
     if r.check_type == DIGITS:
-        text = c if is_string(dt) else c.cast("string")
-        return present & ~text.rlike("^[0-9]{%d}\\z" % r.length)
+        pattern = "^[0-9]{%d}\\z" % int(r.length)
+        return f"({present} AND NOT ({text} RLIKE {S.string(pattern)}))"
     if r.check_type == BETWEEN:
-        outside = F.lit(False)
+        sides = []
         if r.min_value is not None:
-            outside = outside | (c < F.lit(r.min_value))
+            sides.append(f"{c} < {S.double(r.min_value)}")
         if r.max_value is not None:
-            outside = outside | (c > F.lit(r.max_value))
-        return present & outside
-    if r.check_type == IN_SET:
-        members = list(r.allowed_values)
-        if not members:
-            return present
-        return present & ~c.isin(members)
-    return None
-
-
-def _percent(unexpected: Column, denominator: Column) -> Column:
-    return F.when(denominator > 0,
-                  F.try_divide(unexpected.cast("double") * 100.0, denominator.cast("double")))
+            sides.append(f"{c} > {S.double(r.max_value)}")
+        return f"({present} AND ({' OR '.join(sides)}))"
+    members = r.allowed_values
+    if not members:
+        return present
+    return f"({present} AND NOT ({c} IN ({S.string_list(members)})))"
 
 
-def _result(b: Binding, success, element=None, missing=None, unexpected=None,
-            percent=None, observed=None, error=None) -> Column:
-    r = b.rule
-
-    def lit(v, t):
-        return v.cast(t) if isinstance(v, Column) else F.lit(v).cast(t)
-
-    return F.struct(
-        lit(r.rule_pos, "int").alias("rule_pos"),
-        lit(r.dimension, "string").alias("dimension"),
-        lit(r.check_type, "string").alias("check_type"),
-        lit(r.target, "string").alias("column_name"),
-        lit(success, "boolean").alias("success"),
-        lit(element, "bigint").alias("element_count"),
-        lit(missing, "bigint").alias("missing_count"),
-        lit(unexpected, "bigint").alias("unexpected_count"),
-        lit(percent, "double").alias("unexpected_percent"),
-        lit(observed, "string").alias("observed_value"),
-        lit(error, "string").alias("error"),
-    )
-
-
-def literal_result(b: Binding) -> Column | None:
+def breaks(b: Binding) -> Column | None:
+    """:func:`breaks_sql` as a Column."""
+    sql = breaks_sql(b)
+    return None if sql is None else F.expr(sql)
+
+
+def percent_sql(unexpected: str, denominator: str) -> str:
+    return (f"CASE WHEN ({denominator}) > 0 THEN CAST({unexpected} AS DOUBLE) * 100.0D "
+            f"/ CAST({denominator} AS DOUBLE) END")
+
+
+def result_sql(rule, success: str, element: str = "NULL", missing: str = "NULL",
+               unexpected: str = "NULL", percent: str = "NULL", observed: str = "NULL",
+               error: str = "NULL") -> str:
+    """A result row as a SQL struct; arguments other than ``rule`` are SQL."""
+    return ("named_struct("
+            f"'rule_pos', {S.integer(rule.rule_pos)}, "
+            f"'dimension', {S.string(rule.dimension)}, "
+            f"'check_type', {S.string(rule.check_type)}, "
+            f"'column_name', {S.string(rule.target)}, "
+            f"'success', CAST({success} AS BOOLEAN), "
+            f"'element_count', CAST({element} AS BIGINT), "
+            f"'missing_count', CAST({missing} AS BIGINT), "
+            f"'unexpected_count', CAST({unexpected} AS BIGINT), "
+            f"'unexpected_percent', CAST({percent} AS DOUBLE), "
+            f"'observed_value', CAST({observed} AS STRING), "
+            f"'error', CAST({error} AS STRING))")
+
+
+def literal_result_sql(b: Binding) -> str | None:
     """Results that need no data: schema and type rules, and unbindable rules."""
     r = b.rule
     if r.check_type == COLUMN_EXISTS:
-        ok = b.error is None
         err = None if b.error in (None, MISSING_COLUMN) else b.error
-        return _result(b, ok, error=err)
+        return result_sql(r, S.boolean(b.error is None), error=S.string(err))
     if b.error is not None:
-        return _result(b, False, error=b.error)
+        return result_sql(r, "FALSE", error=S.string(b.error))
     if r.check_type == OF_TYPE:
-        return _result(b, b.column_type == expected_type(r), observed=b.column_type)
+        return result_sql(r, S.boolean(b.column_type == expected_type(r)),
+                          observed=S.string(b.column_type))
     return None
 
 
@@ -137,17 +153,17 @@ class _Metrics:
 
     def __init__(self):
         self.names: dict[str, str] = {}
-        self.exprs: list[Column] = []
+        self.exprs: list[str] = []
 
-    def add(self, key: str, expr: Column) -> Column:
-        if key not in self.names:
-            self.names[key] = f"m{len(self.names)}"
-            self.exprs.append(expr.alias(self.names[key]))
-        return F.col(self.names[key])
+    def add(self, sql: str) -> str:
+        if sql not in self.names:
+            self.names[sql] = f"m{len(self.names)}"
+            self.exprs.append(f"{sql} AS {self.names[sql]}")
+        return self.names[sql]
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
+def count_if_sql(cond: str) -> str:
+    return f"count(CASE WHEN {cond} THEN 1 END)"
 
 
 def evaluate(df: DataFrame, suite: Suite, group_by: list[str] | tuple = ()) -> DataFrame:
@@ -155,54 +171,54 @@ def evaluate(df: DataFrame, suite: Suite, group_by: list[str] | tuple = ()) -> D
     group_by = list(group_by)
     bindings = bind_suite(suite, df.schema)
     metrics = _Metrics()
-    n = metrics.add("rows", F.count(F.lit(1)))
-    structs: list[Column] = []
+    n = metrics.add("count(1)")
+    structs: list[str] = []
     unique_parts: list[DataFrame] = []
     unique_cache: dict[str, DataFrame] = {}
+    keys = [S.ident(g) for g in group_by]
 
     for b in bindings:
-        lit_res = literal_result(b)
+        lit_res = literal_result_sql(b)
         if lit_res is not None:
             structs.append(lit_res)
             continue
         r = b.rule
         if r.check_type == ROW_COUNT_BETWEEN:
-            ok = F.lit(True)
+            ok = ["TRUE"]
             if r.min_value is not None:
-                ok = ok & (n >= F.lit(r.min_value))
+                ok.append(f"{n} >= {S.double(r.min_value)}")
             if r.max_value is not None:
-                ok = ok & (n <= F.lit(r.max_value))
-            structs.append(_result(b, ok, element=n, observed=n.cast("string")))
+                ok.append(f"{n} <= {S.double(r.max_value)}")
+            structs.append(result_sql(r, " AND ".join(ok), element=n, observed=n))
             continue
         if r.check_type == UNIQUE:
             stats = unique_cache.get(b.column)
             if stats is None:
                 stats = unique_stats(df, b.column, b.dtype, group_by)
                 unique_cache[b.column] = stats
-            u, e, m = F.col("u"), F.col("e"), F.col("m")
-            unique_parts.append(stats.select(
-                *group_by,
-                _result(b, u == 0, element=e, missing=m, unexpected=u,
-                        percent=_percent(u, e - m)).alias("r")))
+            unique_parts.append(stats.selectExpr(*keys, result_sql(
+                r, "u = 0", element="e", missing="m", unexpected="u",
+                percent=percent_sql("u", "e - m")) + " AS r"))
             continue
-        c = col(b.column)
-        miss = metrics.add(f"missing:{b.column}", _count_if(is_missing(c, b.dtype)))
+        miss = metrics.add(count_if_sql(missing_sql(b.column, b.dtype)))
         if r.check_type == NOT_NULL:
-            structs.append(_result(b, miss == 0, element=n, missing=miss, unexpected=miss,
-                                   percent=_percent(miss, n)))
+            structs.append(result_sql(r, f"{miss} = 0", element=n, missing=miss, unexpected=miss,
+                                      percent=percent_sql(miss, n)))
             continue
-        bad = metrics.add(f"bad:{r.rule_pos}:{r.check_type}:{b.column}", _count_if(breaks(b)))
-        structs.append(_result(b, bad == 0, element=n, missing=miss, unexpected=bad,
-                               percent=_percent(bad, n - miss)))
-
-    grouped = df.groupBy(*group_by) if group_by else df.groupBy()
-    main = grouped.agg(*metrics.exprs)
-    parts = [main.select(*group_by, F.inline(F.array(*structs)))] if structs else []
-    parts += [p.select(*group_by, "r.*") for p in unique_parts]
+        bad = metrics.add(count_if_sql(breaks_sql(b)))
+        structs.append(result_sql(r, f"{bad} = 0", element=n, missing=miss, unexpected=bad,
+                                  percent=percent_sql(bad, f"{n} - {miss}")))
+
+    grouped = df.groupBy(*[col(g) for g in group_by]) if group_by else df.groupBy()
+    main = grouped.agg(*[F.expr(e) for e in metrics.exprs])
+    parts = []
+    if structs:
+        parts.append(main.selectExpr(*keys, f"inline(array({', '.join(structs)}))"))
+    parts += [p.selectExpr(*keys, "r.*") for p in unique_parts]
     if not parts:
         return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
     out = reduce(lambda a, b2: a.unionByName(b2), parts)
-    return out.select(*group_by, *RESULT_COLUMNS)
+    return out.select(*[col(g) for g in group_by], *RESULT_COLUMNS)
 
 
 def unique_stats(df: DataFrame, column: str, dtype: T.DataType, group_by: list[str]) -> DataFrame:
@@ -212,16 +228,13 @@ def unique_stats(df: DataFrame, column: str, dtype: T.DataType, group_by: list[s
     input partition before the shuffle, so a value held by a third of the
     rows does not land on one task as raw rows.
     """
-    c = col(column)
-    per_value = (df.select(*[col(g) for g in group_by], c.alias("v"))
+    per_value = (df.select(*[col(g) for g in group_by], col(column).alias("v"))
                  .groupBy(*group_by, "v").agg(F.count(F.lit(1)).alias("cnt")))
-    v = F.col("v")
-    missing = is_missing(v, dtype)
-    present = is_present(v, dtype)
+    missing = missing_sql("v", dtype)
     agg = [
-        F.coalesce(F.sum("cnt"), F.lit(0)).alias("e"),
-        F.coalesce(F.sum(F.when(missing, F.col("cnt"))), F.lit(0)).alias("m"),
-        F.coalesce(F.sum(F.when(present & (F.col("cnt") > 1), F.col("cnt"))), F.lit(0)).alias("u"),
+        F.expr("coalesce(sum(cnt), 0) AS e"),
+        F.expr(f"coalesce(sum(CASE WHEN {missing} THEN cnt END), 0) AS m"),
+        F.expr(f"coalesce(sum(CASE WHEN NOT {missing} AND cnt > 1 THEN cnt END), 0) AS u"),
     ]
     if group_by:
         return per_value.groupBy(*group_by).agg(*agg)
@@ -241,7 +254,7 @@ def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules",
     """
     group_by = list(group_by)
     bindings = bind_suite(suite, df.schema)
-    flags: list[Column] = []
+    flags: list[str] = []
     out = df
     for i, b in enumerate(bindings):
         if b.error is not None:
@@ -259,11 +272,14 @@ def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules",
             for g, k in zip(group_by, gkeys):
                 cond = cond & (col(g) == F.col(k))
             out = out.join(dups, cond, "left").drop(key, *gkeys)
-            flags.append(F.when(F.col(hit), F.lit(b.rule.rule_pos)))
+            flags.append(f"CASE WHEN {hit} THEN {int(b.rule.rule_pos)} END")
             continue
-        cond = breaks(b)
+        cond = breaks_sql(b)
         if cond is not None:
-            flags.append(F.when(cond, F.lit(b.rule.rule_pos)))
-    arr = F.array_sort(F.array_compact(F.array(*flags))) if flags else F.array().cast("array<int>")
+            flags.append(f"CASE WHEN {cond} THEN {int(b.rule.rule_pos)} END")
+    if flags:
+        arr = F.expr(f"CAST(array_sort(array_compact(array({', '.join(flags)}))) AS ARRAY<INT>)")
+    else:
+        arr = F.expr("CAST(array() AS ARRAY<INT>)")
     hits = [c for c in out.columns if c.startswith("__dup") and c.endswith("_hit")]
-    return out.withColumn(column, arr.cast("array<int>")).drop(*hits)
+    return out.withColumn(column, arr).drop(*hits)

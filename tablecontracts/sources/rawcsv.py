@@ -144,14 +144,18 @@ def header_cells(lines: DataFrame) -> DataFrame:
              F.col("h.raw_names").alias("raw_header"), F.col("h.names").alias("column_name"))
 
 
-def data_cells(lines: DataFrame) -> DataFrame:
-    """One row per kept data line and field: file, position, value as read."""
-    return kept_lines(lines).select(
+def data_cells(lines: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """One row per kept data line and field: file, position, value as read.
+
+    ``kept`` may pass lines already parsed by :func:`kept_lines`.
+    """
+    kept = kept_lines(lines) if kept is None else kept
+    return kept.select(
         "file_name", F.posexplode("fields").alias("p", "raw")
     ).select("file_name", (F.col("p") + 1).cast("int").alias("position"), "raw")
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Per file and header column, the type a whole-file read infers.
 
     bigint when every present value is integer text within 64 bits, else
@@ -159,7 +163,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     with no present value is string.
     """
     v = null_if_token(F.col("raw"))
-    stats = data_cells(lines).groupBy("file_name", "position").agg(
+    stats = data_cells(lines, kept).groupBy("file_name", "position").agg(
         F.count(v).alias("present_count"),
         F.count(F.when(v.isNull(), 1)).alias("missing_count"),
         F.count(F.when(v.isNotNull() & ~is_integer_text(v), 1)).alias("not_integer"),
