@@ -12,21 +12,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecontracts.functions.columns import col, is_present
+from tablecontracts.functions.columns import col, is_float, is_present
 
 
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """Distinct rows occurring more than once, with their number of copies."""
+    """Distinct rows occurring more than once, with their number of copies.
+
+    Candidates are found first by a 64-bit hash of each row, counted with
+    per-partition combining, so only 8 bytes per row cross the shuffle; only
+    rows whose hash repeats are then grouped on their full content, which
+    keeps the result exact (a hash collision only adds a candidate).
+    """
     cols = [col(c) for c in df.columns]
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
+    # Grouping treats -0.0 and 0.0 as equal, so the hash must too.
+    h = F.xxhash64(*[(col(f.name) + F.lit(0.0)) if is_float(f.dataType) else col(f.name)
+                     for f in df.schema.fields])
+    hashed = df.withColumn("__h", h)
+    repeated = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__c"))
+                .where(F.col("__c") > 1).select("__h"))
+    candidates = hashed.join(repeated, "__h", "left_semi").drop("__h")
+    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))
 
 
 def duplicate_key_groups(df: DataFrame, key: str, file_col: str, time_col: str) -> DataFrame:
-    """Keys on two or more rows: rows, distinct rows, files, first and last time."""
+    """Keys on two or more rows: rows, distinct rows, files, first and last time.
+
+    The repeated keys are found first (a grouped count combined per
+    partition); only their rows are then grouped on full content.
+    """
     dt = df.schema[key].dataType
     present = df.where(is_present(col(key), dt))
-    distinct_rows = present.groupBy(*[col(c) for c in df.columns]).agg(
+    keys = (present.groupBy(col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
+            .where(F.col("__c") > 1).select("__k"))
+    rows = present.join(keys, col(key) == F.col("__k"), "left_semi")
+    distinct_rows = rows.groupBy(*[col(c) for c in df.columns]).agg(
         F.count(F.lit(1)).alias("__n"))
     per_key = distinct_rows.groupBy(col(key).alias("npi")).agg(
         F.sum("__n").alias("row_count"),
@@ -35,7 +55,7 @@ def duplicate_key_groups(df: DataFrame, key: str, file_col: str, time_col: str)
         F.min(col(time_col)).alias("first_landed_at"),
         F.max(col(time_col)).alias("last_landed_at"),
     )
-    return per_key.where(F.col("row_count") > 1).select(
+    return per_key.select(
         "npi", F.col("row_count").cast("bigint"), "distinct_rows", "file_count",
         "first_landed_at", "last_landed_at")
 
