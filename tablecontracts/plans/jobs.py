@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontracts.operators import duplicates, failures, profiles, reports
+from tablecontracts.operators import duplicates, failures, outliers, profiles, reports
 from tablecontracts.operators.rules import (
     BETWEEN,
     COLUMN_EXISTS,
@@ -329,6 +329,23 @@ def approx_duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.approx_duplicate_rate(TableFolder(spark, tables_dir)(RECORDS), NPI)
 
 
+def payment_outliers(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Providers whose payment per service is far from their provider type's median.
+
+    Robust z-score 0.6745 * (rate - median) / MAD within each provider type,
+    over rows with a present payment and a positive service count; rows
+    beyond ``threshold`` are returned.
+    """
+    df = TableFolder(spark, tables_dir)(RECORDS)
+    out = outliers.robust_outliers(df, PROVIDER_TYPE, PAYMENT, "Tot_Srvcs",
+                                   [NPI, SRC_FILE], threshold)
+    return out.select(F.col(NPI).alias("npi"), SRC_FILE,
+                      F.col("group_value").alias("provider_type"),
+                      F.col("rate").alias("payment_per_service"),
+                      F.col("group_median").alias("type_median"),
+                      F.col("group_mad").alias("type_mad"), "robust_z")
+
+
 # ------------------------------------------------------ duplicates and copies
 
 def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,3 +157,16 @@ def test_profile_columns_counts(records, pdf):
         s = pdf[c]
         miss = s.isna().sum()
         assert got[c] == miss, c
+
+
+def test_robust_outliers_find_planted_rates(spark):
+    from tablecontracts.operators.outliers import robust_outliers
+
+    # Made-up rows: two types with steady rates and three planted outliers.
+    rows = [(i, "A", 10.0 + (i % 7) * 0.1, 1.0) for i in range(300)]
+    rows += [(1000 + i, "B", 50.0 + (i % 5), 2.0) for i in range(300)]
+    rows += [(9001, "A", 500.0, 1.0), (9002, "B", 4.0, 2.0), (9003, "A", float("nan"), 1.0),
+             (9004, "A", 100.0, 0.0)]
+    df = spark.createDataFrame(rows, "npi long, t string, pay double, n double")
+    got = sorted(r.npi for r in robust_outliers(df, "t", "pay", "n", ["npi"], 5.0).collect())
+    assert got == [9001, 9002]
