@@ -113,18 +113,39 @@ def top_values_per_column(df: DataFrame, columns: list[str], k: int = 10) -> Dat
         "column_name", "rank", "value", "row_count")
 
 
-def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.01) -> DataFrame:
+def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.01,
+                  sample_rows: int = 1_000_000, seed: int = 11) -> DataFrame:
     """Values (null included) that each hold at least ``share`` of all rows.
 
-    Counts are exact: every value at or above the share is reported with its
-    true count, and none below it.
+    Candidates come from a uniform row sample of about ``sample_rows`` rows:
+    every value holding at least half the share in the sample.  At most
+    2 / share values per column can do that, so the candidate set has a proven
+    size bound and is broadcast.  The candidates are then counted exactly over
+    the whole table in one pass, and those reaching the share are returned
+    with their true counts.  With a million sampled rows a value at the share
+    lies about 50 standard errors above the candidate cut.  Tables no larger
+    than the sample are counted whole.
     """
-    counts = (_value_cells(df, columns, keep_null=True)
-              .withColumn("is_null", F.col("value").isNull())
-              .groupBy("column_name", "value", "is_null").agg(F.count(F.lit(1)).alias("cnt")))
-    totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("total"))
-    j = counts.join(totals, "column_name")
-    return j.where(F.col("cnt") >= F.col("total") * F.lit(share)).select(
+    total = df.count()
+    if total == 0:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, value string, is_null boolean, approx_rows double")
+    fraction = min(1.0, sample_rows / total)
+    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    cells = (_value_cells(sample, columns, keep_null=True)
+             .withColumn("is_null", F.col("value").isNull())
+             .groupBy("column_name", "value", "is_null").agg(F.count(F.lit(1)).alias("cnt")))
+    sampled = cells.groupBy("column_name").agg(F.sum("cnt").alias("n"))
+    candidates = (cells.join(sampled, "column_name")
+                  .where(F.col("cnt") >= F.col("n") * F.lit(share / 2))
+                  .select("column_name", "value", "is_null"))
+    cand = F.broadcast(candidates.withColumnRenamed("value", "cand_value"))
+    all_cells = _value_cells(df, columns, keep_null=True).withColumn("is_null", F.col("value").isNull())
+    matched = all_cells.join(cand, (all_cells.column_name == cand.column_name)
+                             & all_cells.value.eqNullSafe(cand.cand_value)
+                             & (all_cells.is_null == cand.is_null), "left_semi")
+    counts = matched.groupBy("column_name", "value", "is_null").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.where(F.col("cnt") >= F.lit(share * total)).select(
         "column_name", "value", "is_null", F.col("cnt").cast("double").alias("approx_rows"))
 
 
