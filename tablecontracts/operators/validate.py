@@ -221,6 +221,29 @@ def evaluate(df: DataFrame, suite: Suite, group_by: list[str] | tuple = ()) -> D
     return out.select(*[col(g) for g in group_by], *RESULT_COLUMNS)
 
 
+def evaluate_suites(df: DataFrame, suites: list[Suite]) -> DataFrame:
+    """Several suites on the same table in the same passes, keyed by suite.
+
+    The rules of all suites become one combined suite (positions renumbered),
+    so the table is scanned once for all of them and metrics the suites share
+    are computed once; results are mapped back to (suite_name, rule_pos).
+    """
+    from dataclasses import replace
+
+    combined, names, positions = [], [], []
+    for suite in suites:
+        for r in suite.rules:
+            combined.append(replace(r, rule_pos=len(combined)))
+            names.append(suite.name)
+            positions.append(r.rule_pos)
+    res = evaluate(df, Suite("combined", None, tuple(combined)))
+    name_arr = f"array({S.string_list(names)})" if names else "array()"
+    pos_arr = f"array({', '.join(str(int(p)) for p in positions)})" if positions else "array()"
+    rest = [c for c in RESULT_COLUMNS if c != "rule_pos"]
+    return res.selectExpr(f"element_at({name_arr}, rule_pos + 1) AS suite_name",
+                          f"CAST(element_at({pos_arr}, rule_pos + 1) AS INT) AS rule_pos", *rest)
+
+
 def unique_stats(df: DataFrame, column: str, dtype: T.DataType, group_by: list[str]) -> DataFrame:
     """Rows, missing rows and rows whose present value repeats, per group.
 

@@ -31,7 +31,7 @@ from tablecontracts.operators.rules import (
     load_suite,
     load_suites,
 )
-from tablecontracts.operators.validate import RESULT_COLUMNS, evaluate
+from tablecontracts.operators.validate import RESULT_COLUMNS, RESULT_SCHEMA, evaluate, evaluate_suites
 from tablecontracts.plans import provider_files
 from tablecontracts.sources import rawcsv, sinks
 from tablecontracts.sources.tables import TableFolder, new_work_dir
@@ -90,17 +90,18 @@ def provider_contract(spark: SparkSession, tables_dir: str, min_rows: float = 1_
 
 
 def _many(tables: TableFolder, check_types: tuple[str, ...] | None = None) -> DataFrame:
-    parts = []
+    """Every declared suite on its target table; suites sharing a table share its scans."""
+    by_table: dict[str, list[Suite]] = {}
     for suite in load_suites(tables(CATALOG)):
         if check_types is not None:
             suite = suite.only(*check_types)
-        if not suite.rules:
-            continue
-        res = run_suite(tables, suite)
-        parts.append(res.select(F.lit(suite.name).alias("suite_name"),
-                                F.lit(suite.target_table).alias("target_table"), *RESULT_COLUMNS))
+        if suite.rules:
+            by_table.setdefault(suite.target_table, []).append(suite)
+    parts = []
+    for table, suites in sorted(by_table.items()):
+        res = evaluate_suites(tables(table), suites)
+        parts.append(res.select("suite_name", F.lit(table).alias("target_table"), *RESULT_COLUMNS))
     if not parts:
-        from tablecontracts.operators.validate import RESULT_SCHEMA
         empty = tables.spark.createDataFrame([], RESULT_SCHEMA)
         return empty.select(F.lit(None).cast("string").alias("suite_name"),
                             F.lit(None).cast("string").alias("target_table"), *RESULT_COLUMNS)
