@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -430,18 +429,14 @@ def validate_provider_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete landed file against the file suite, report written.
 
     The complete files' lines are parsed once and kept (memory, then disk)
-    while types are inferred and the rules judged; lost blocks are
-    recomputed from the source.
+    while types are inferred and the rules judged, and the per-file column
+    bindings are derived once; lost blocks are recomputed from the source.
     """
     tables = TableFolder(spark, tables_dir)
     lines = provider_files.complete_lines(tables(LINES), tables(LANDED)).drop("landed_at")
-    kept = provider_files.parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        res = provider_files.evaluate_files(lines, _file_suite(tables), kept)
-        out = new_work_dir(spark, "validate_provider_file")
+    out = new_work_dir(spark, "validate_provider_file")
+    with provider_files.checked_files(lines, _file_suite(tables)) as res:
         res.write.mode("overwrite").parquet(out)
-    finally:
-        kept.unpersist()
     return spark.read.parquet(out).select("file_name", *[c for c in RESULT_COLUMNS if c != "dimension"])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablecontracts.operators.reports import normalize_names, quality_report
 from tablecontracts.operators.rules import Suite
 from tablecontracts.operators.validate import RESULT_COLUMNS, evaluate
-from tablecontracts.plans.provider_files import evaluate_files
+from tablecontracts.plans.provider_files import checked_files
 from tablecontracts.sources import rawcsv
 from tablecontracts.sources.sinks import write_counted
 from tablecontracts.streaming.ingest import ingest_new_files, read_store
@@ -39,8 +39,8 @@ def scheduled_run(spark: SparkSession, manifest_dir: str, manifest_schema, lines
     raw = read_store(spark, store).drop("landed_at")
     taken = raw.select("file_name").distinct().count()
 
-    file_results = evaluate_files(raw, file_suite)
-    file_results.write.mode("overwrite").parquet(f"{work}/file_results")
+    with checked_files(raw, file_suite) as file_results:
+        file_results.write.mode("overwrite").parquet(f"{work}/file_results")
     file_results = spark.read.parquet(f"{work}/file_results")
     file_failed = _failed(file_results)
 

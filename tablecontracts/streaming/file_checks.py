@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontracts.operators.rules import Suite
-from tablecontracts.plans.provider_files import evaluate_files
+from tablecontracts.plans.provider_files import checked_files
 from tablecontracts.streaming.ingest import BATCH_COL, new_complete_files, run_manifest_stream, write_batch
 
 
@@ -22,9 +22,10 @@ def stream_file_validation(spark: SparkSession, manifest_dir: str, manifest_sche
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = new_complete_files(batch, results, batch_id)
         file_lines = lines.join(new.select("file_name"), "file_name")
-        checked = evaluate_files(file_lines, suite)
-        out = checked.join(new.withColumnRenamed("landed_at", "checked_file_landed_at"), "file_name")
-        write_batch(out.withColumn(BATCH_COL, F.lit(batch_id)), results)
+        with checked_files(file_lines, suite) as checked:
+            out = checked.join(new.withColumnRenamed("landed_at", "checked_file_landed_at"),
+                               "file_name")
+            write_batch(out.withColumn(BATCH_COL, F.lit(batch_id)), results)
 
     run_manifest_stream(spark, manifest_dir, manifest_schema, checkpoint, handle)
 
