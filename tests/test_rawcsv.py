@@ -4,8 +4,11 @@ import csv
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecontracts.functions.csvtext import NULL_TOKENS
+from tablecontracts.operators.rules import Rule, Suite, bind
+from tablecontracts.plans.provider_files import evaluate_files
 from tablecontracts.sources import rawcsv
 
 HEADER = "﻿Rndrng_NPI, Tot Benes ,Tot_Srvcs,Rndrng_Prvdr_City\r"
@@ -123,3 +126,21 @@ def test_landing_status(spark, lines):
            for r in rawcsv.landing_status(landed, lines).collect()}
     assert got == {"f.csv": (2, "complete", len(LINES)), "g.csv": (1, "incomplete", 0),
                    "h.csv": (1, "unverified", 0)}
+
+
+# Made-up file whose header repeats names exactly and after normalization.
+BINDING_LINES = ["a,A,dup,dup,x y,X_Y,Solo Name", "1,2,3,4,5,6,7", "8,9,10,11,12,13,14"]
+BINDING_COLUMNS = ["a", "A", "dup", "x y", "x_y", "X_Y", "solo_name", "Solo Name", "absent"]
+
+
+def test_file_binding_agrees_with_table_binding(spark):
+    rows = [("g.csv", i + 1, line) for i, line in enumerate(BINDING_LINES)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    rules = tuple(Rule(i + 1, "not_null", c) for i, c in enumerate(BINDING_COLUMNS))
+    got = {r["rule_pos"]: r["error"] for r in
+           evaluate_files(lines, Suite("s", None, rules)).collect()}
+    header = BINDING_LINES[0].split(",")
+    schema = T.StructType([T.StructField(h, T.LongType()) for h in header])
+    want = {r.rule_pos: bind(r, schema).error for r in rules}
+    assert got == want
+    assert want[2] is None and want[3] == "ambiguous_column" and want[9] == "missing_column"
