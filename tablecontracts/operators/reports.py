@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontracts.functions.columns import col, normalize_name
-from tablecontracts.operators.rules import Suite
+from tablecontracts.operators.rules import (
+    BETWEEN,
+    DIGITS,
+    IN_SET,
+    LENGTH_EQUALS,
+    NOT_NULL,
+    UNIQUE,
+    Suite,
+)
 from tablecontracts.operators.validate import evaluate, with_breaks
 from tablecontracts.operators.failures import row_level
 
@@ -128,5 +136,33 @@ def quality_trend(df: DataFrame, suite: Suite, file_col: str, time_col: str) ->
         F.when(seq > 1, F.col("newly_failing")).cast("int").alias("newly_failing"))
 
 
+# Rules whose result carries an unexpected percent.
+RATE_CHECKS = (NOT_NULL, LENGTH_EQUALS, DIGITS, BETWEEN, IN_SET, UNIQUE)
+
+
+def rule_drift(df: DataFrame, suite: Suite, file_col: str, time_col: str,
+               jump: float = 5.0) -> DataFrame:
+    """Per rule and file in landing order: how the failure rate moved.
+
+    The suite is judged per file in one grouped pass; the previous file's
+    percent comes from ``lag`` over one small partition per rule (one row per
+    file).  ``jumped`` is true when the percent moved by more than ``jump``
+    points, null for a rule's first file or when either percent is unknown.
+    """
+    rules = suite.only(*RATE_CHECKS)
+    res = evaluate(df, rules, group_by=[file_col, time_col])
+    w = Window.partitionBy("rule_pos").orderBy(time_col, file_col)
+    pct = F.col("unexpected_percent")
+    prev = F.lag(pct).over(w)
+    out = res.select(file_col, time_col, "rule_pos", "check_type", "column_name", "error",
+                     pct.alias("unexpected_percent"), prev.alias("previous_percent"),
+                     F.lag(col(file_col)).over(w).alias("previous_file"))
+    change = F.col("unexpected_percent") - F.col("previous_percent")
+    return out.select(file_col, time_col, "rule_pos", "check_type", "column_name",
+                      "previous_file", "previous_percent", "unexpected_percent",
+                      change.alias("change"), (F.abs(change) > F.lit(jump)).alias("jumped"),
+                      "error")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -228,6 +228,12 @@ def quality_trend_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.quality_trend(tables(RECORDS), _file_suite(tables), SRC_FILE, LANDED_AT)
 
 
+def rule_result_drift(spark: SparkSession, tables_dir: str, jump: float = 5.0) -> DataFrame:
+    """Per rule of the file suite and landed file: failure rate, change since the previous file."""
+    tables = TableFolder(spark, tables_dir)
+    return reports.rule_drift(tables(RECORDS), _file_suite(tables), SRC_FILE, LANDED_AT, jump)
+
+
 # ------------------------------------------------------------- failure detail
 
 def unexpected_values(spark: SparkSession, tables_dir: str) -> DataFrame:

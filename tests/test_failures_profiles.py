@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecontracts.operators import duplicates, failures, profiles
+from tablecontracts.operators.reports import rule_drift
 from tablecontracts.operators.rules import load_suite
 from tablecontracts.operators.validate import evaluate
 from tablecontracts.plans import jobs
@@ -170,3 +171,32 @@ def test_robust_outliers_find_planted_rates(spark):
     df = spark.createDataFrame(rows, "npi long, t string, pay double, n double")
     got = sorted(r.npi for r in robust_outliers(df, "t", "pay", "n", ["npi"], 5.0).collect())
     assert got == [9001, 9002]
+
+
+def test_rule_drift_matches_per_file_brute_force(records, suite, pdf):
+    jump = 0.1
+    got = {(r["src_file"], r["rule_pos"]): r for r in
+           rule_drift(records, suite, "src_file", "landed_at", jump).collect()}
+    order = (pdf[["src_file", "landed_at"]].drop_duplicates()
+             .sort_values(["landed_at", "src_file"])["src_file"].tolist())
+    columns = {13: "Rndrng_NPI", 14: "Rndrng_Prvdr_Type", 15: "Rndrng_Prvdr_State_Abrvtn",
+               16: "Tot_Srvcs", 17: "Tot_Mdcr_Pymt_Amt"}
+    previous = {}
+    for f in order:
+        part = pdf[pdf["src_file"] == f]
+        want = {pos: 100.0 * part[c].isna().sum() / len(part) for pos, c in columns.items()}
+        npi = part["Rndrng_NPI"].dropna()
+        counts = npi.map(npi.value_counts())
+        want[29] = 100.0 * (counts > 1).sum() / len(npi) if len(npi) else None
+        for pos, pct in want.items():
+            row = got[(f, pos)]
+            assert row["unexpected_percent"] == pytest.approx(pct)
+            prev = previous.get(pos)
+            if prev is None:
+                assert row["previous_percent"] is None and row["jumped"] is None
+            else:
+                assert row["previous_percent"] == pytest.approx(prev)
+                assert row["change"] == pytest.approx(pct - prev)
+                assert row["jumped"] == (abs(pct - prev) > jump)
+        previous = want
+    assert len(got) == len(order) * 14
