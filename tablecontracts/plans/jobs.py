@@ -431,6 +431,11 @@ def landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rawcsv.landing_status(tables(LANDED), tables(LINES))
 
 
+def release_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly releases per year missing, incomplete or landed out of release order."""
+    return rawcsv.release_gaps(TableFolder(spark, tables_dir)(LANDED))
+
+
 def validate_provider_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete landed file against the file suite, report written.
 

@@ -14,7 +14,7 @@ grouped aggregates, combined on each partition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontracts.functions.columns import normalize_name_col
@@ -280,3 +280,61 @@ def complete_files(landed: DataFrame) -> DataFrame:
         F.min("landed_at").alias("landed_at"),
         F.max(ok).alias("complete"),
     ).where(F.col("complete")).drop("complete")
+
+
+# A monthly release label: four-digit year, dash, two-digit month 01-12.
+RELEASE_LABEL = r'^[0-9]{4}-(0[1-9]|1[0-2])\z'
+
+
+def release_gaps(landed: DataFrame) -> DataFrame:
+    """Monthly releases per year that are missing, incomplete or landed out of order.
+
+    Each year lists its months from January up to the latest release
+    announced for it (later months are not due yet).  A month is ``missing``
+    with no announcement, ``incomplete`` when none of its files landed
+    complete, ``out_of_order`` when it first landed before a release of an
+    earlier month of the same year did, and ``ok`` otherwise.  Labels that are
+    not ``YYYY-MM`` are listed once each as ``unparseable``.
+
+    The manifest is grouped to one row per release before anything else, so
+    the month grid and the running maximum over earlier months (a window
+    partitioned by year) hold at most twelve rows per year.
+    """
+    good = F.col("release").rlike(RELEASE_LABEL)
+    ok = F.col("expected_bytes").isNull() | (F.col("byte_count") == F.col("expected_bytes"))
+    parsed = landed.select(
+        "release", "file_name", "landed_at",
+        F.when(good, F.substring("release", 1, 4).cast("int")).alias("year"),
+        F.when(good, F.substring("release", 6, 2).cast("int")).alias("month"),
+        F.when(ok, F.col("file_name")).alias("complete_file"),
+    )
+    per_release = parsed.groupBy("year", "month", "release").agg(
+        F.count(F.lit(1)).alias("announcements"),
+        F.countDistinct("file_name").alias("files"),
+        F.countDistinct("complete_file").alias("complete_files"),
+        F.min("landed_at").alias("first_landed_at"),
+    )
+    known = per_release.where(F.col("year").isNotNull())
+    grid = (known.groupBy("year").agg(F.max("month").alias("last_month"))
+            .select("year", F.explode(F.sequence(F.lit(1), F.col("last_month"))).alias("month")))
+    months = grid.join(known.drop("release"), ["year", "month"], "left")
+    earlier = (Window.partitionBy("year").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    months = months.withColumn("latest_earlier_landing", F.max("first_landed_at").over(earlier))
+    announced = F.coalesce(F.col("announcements"), F.lit(0))
+    status = (F.when(announced == 0, F.lit("missing"))
+              .when(F.col("complete_files") == 0, F.lit("incomplete"))
+              .when(F.col("first_landed_at") < F.col("latest_earlier_landing"), F.lit("out_of_order"))
+              .otherwise(F.lit("ok")))
+    dated = months.select(
+        "year", "month", F.format_string("%04d-%02d", "year", "month").alias("release"),
+        announced.cast("bigint").alias("announcements"),
+        F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce(F.col("complete_files"), F.lit(0)).cast("bigint").alias("complete_files"),
+        "first_landed_at", "latest_earlier_landing", status.alias("status"))
+    odd = per_release.where(F.col("year").isNull()).select(
+        "year", "month", "release", F.col("announcements").cast("bigint"),
+        F.col("files").cast("bigint"), F.col("complete_files").cast("bigint"), "first_landed_at",
+        F.lit(None).cast("timestamp").alias("latest_earlier_landing"),
+        F.lit("unparseable").alias("status"))
+    return dated.unionByName(odd)

@@ -128,6 +128,42 @@ def test_landing_status(spark, lines):
                    "h.csv": (1, "unverified", 0)}
 
 
+def test_release_gaps(spark):
+    import datetime as dt
+
+    import duckdb
+
+    from tablecontracts.plans.reference_sql import reference_sql
+    from tests.compare import assert_same_rows, normalize, spark_rows
+
+    def t(day):
+        return dt.datetime(2025, 1, day)
+
+    # Made-up manifest: 2024-02 never announced, 2024-04 lands before 2024-03,
+    # 2024-05 only short, 2024-01 announced twice, a second year, two odd labels.
+    rows = [
+        ("a.csv", "2024-01", "u", t(1), 10, 10), ("a.csv", "2024-01", "u", t(1), 10, 10),
+        ("c.csv", "2024-03", "u", t(9), 10, 10), ("d.csv", "2024-04", "u", t(5), 10, None),
+        ("d2.csv", "2024-04", "u", t(6), 3, 10), ("e.csv", "2024-05", "u", t(10), 3, 10),
+        ("y.csv", "2023-02", "u", t(2), 10, 10), ("z.csv", "2024-13", "u", t(3), 10, 10),
+        ("n.csv", None, "u", t(4), 10, 10)]
+    schema = ("file_name string, release string, source_url string, landed_at timestamp, "
+              "byte_count bigint, expected_bytes bigint")
+    landed = spark.createDataFrame(rows, schema)
+    res = rawcsv.release_gaps(landed)
+    got = {(r.release, r.status): (r.announcements, r.files, r.complete_files) for r in res.collect()}
+    assert got == {
+        ("2024-01", "ok"): (2, 1, 1), ("2024-02", "missing"): (0, 0, 0),
+        ("2024-03", "ok"): (1, 1, 1), ("2024-04", "out_of_order"): (2, 2, 1),
+        ("2024-05", "incomplete"): (1, 1, 0), ("2023-01", "missing"): (0, 0, 0),
+        ("2023-02", "ok"): (1, 1, 1), ("2024-13", "unparseable"): (1, 1, 1),
+        (None, "unparseable"): (1, 1, 1)}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("landed_files", landed.toPandas())
+    assert_same_rows(spark_rows(res), normalize(con.execute(reference_sql("release_order_gaps")).fetchall()))
+
+
 # Made-up file whose header repeats names exactly and after normalization.
 BINDING_LINES = ["a,A,dup,dup,x y,X_Y,Solo Name", "1,2,3,4,5,6,7", "8,9,10,11,12,13,14"]
 BINDING_COLUMNS = ["a", "A", "dup", "x y", "x_y", "X_Y", "solo_name", "Solo Name", "absent"]
