@@ -119,24 +119,30 @@ def failure_rate_by_segment(df: DataFrame, suite: Suite, segment: str) -> DataFr
 def failure_cooccurrence(df: DataFrame, suite: Suite) -> DataFrame:
     """Rows breaking both rules of each pair of rules (rule_a < rule_b).
 
-    Pairs are formed within one row's list of broken rules, which is bounded
-    by the size of the suite.
+    Rows are first counted per set of broken rules, which Spark combines on
+    every partition, so only the distinct sets (few, whatever the table's
+    size) reach the shuffle.  Pairs are formed within each set, bounded by
+    the size of the suite, and weighted by the set's row count.
     """
-    flagged = with_breaks(df, row_level(suite)).select("broken_rules")
-    flagged = flagged.where(F.size("broken_rules") > 0)
-    singles = (flagged.select(F.explode("broken_rules").alias("rule"))
-               .groupBy("rule").agg(F.count(F.lit(1)).alias("rule_rows")))
-    pairs = flagged.where(F.size("broken_rules") > 1).select(
+    sets = (with_breaks(df, row_level(suite)).select("broken_rules")
+            .where(F.size("broken_rules") > 0)
+            .groupBy("broken_rules").agg(F.count(F.lit(1)).alias("n")))
+    singles = (sets.select(F.explode("broken_rules").alias("rule"), "n")
+               .groupBy("rule").agg(F.sum("n").alias("rule_rows")))
+    # A set of one rule forms no pair; it is not filtered out, so that both
+    # branches read the same grouped sets and Spark computes them once.
+    pairs = sets.select(
         F.explode(F.flatten(F.transform(
             "broken_rules",
             lambda a: F.transform(F.filter("broken_rules", lambda b: b > a),
                                   lambda b: F.struct(a.alias("rule_a"), b.alias("rule_b")))
-        ))).alias("p")).select("p.*")
-    counted = pairs.groupBy("rule_a", "rule_b").agg(F.count(F.lit(1)).alias("row_count"))
+        ))).alias("p"), "n").select("p.*", "n")
+    counted = pairs.groupBy("rule_a", "rule_b").agg(F.sum("n").alias("row_count"))
     a = singles.select(F.col("rule").alias("rule_a"), F.col("rule_rows").alias("rule_a_rows"))
     b = singles.select(F.col("rule").alias("rule_b"), F.col("rule_rows").alias("rule_b_rows"))
     return counted.join(a, "rule_a").join(b, "rule_b").select(
-        "rule_a", "rule_b", "row_count", "rule_a_rows", "rule_b_rows")
+        "rule_a", "rule_b", F.col("row_count").cast("bigint"), F.col("rule_a_rows").cast("bigint"),
+        F.col("rule_b_rows").cast("bigint"))
 
 
 def sampled_validation(df: DataFrame, suite: Suite, target_rows: int = 200_000,
