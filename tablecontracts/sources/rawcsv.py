@@ -14,7 +14,7 @@ grouped aggregates, combined on each partition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontracts.functions.columns import normalize_name_col
@@ -81,13 +81,15 @@ def headers(lines: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name"])
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
+def classified_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header and a status.
 
     status is ``ok``, ``unclosed_quote``, ``blank`` or ``field_count``.
+    ``heads`` may pass the header table (one row per file) with extra
+    per-file columns, such as those of :func:`column_positions`.
     """
     data = split_lines(lines.where(F.col("line_no") > 1))
-    joined = data.join(headers(lines), "file_name")
+    joined = data.join(headers(lines) if heads is None else heads, "file_name")
     n = F.size("fields")
     status = (F.when(F.col("fields").isNull(), F.lit(UNCLOSED_QUOTE))
               .when(F.col("text") == "", F.lit(BLANK))
@@ -96,14 +98,24 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("status", status)
 
 
-def kept_lines(lines: DataFrame) -> DataFrame:
+def kept_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines a reader turns into rows."""
-    return classified_lines(lines).where(F.col("status") == OK)
+    return classified_lines(lines, heads).where(F.col("status") == OK)
 
 
-def _column_value(name: str) -> Column:
-    idx = F.array_position(F.col("names"), name)
-    return F.get(F.col("fields"), (idx - 1).cast("int"))
+def _position_col(name: str) -> str:
+    return f"__field_of_{name}"
+
+
+def column_positions(lines: DataFrame, columns: tuple[str, ...] = SCAN_COLUMNS) -> DataFrame:
+    """:func:`headers` plus, per file, the 0-based field index of each column.
+
+    A column the file lacks gets index -1, which reads as null.  Resolving
+    names once per file keeps the per-line work to one array lookup per
+    column.
+    """
+    pos = [(F.array_position("names", c) - 1).cast("int").alias(_position_col(c)) for c in columns]
+    return headers(lines).select("*", *pos)
 
 
 def scan_csv(lines: DataFrame) -> DataFrame:
@@ -112,8 +124,9 @@ def scan_csv(lines: DataFrame) -> DataFrame:
     Columns are matched by normalized header name, so their order may differ
     between files; a column a file lacks is null.
     """
-    kept = kept_lines(lines)
-    cols = [null_if_token(_column_value(c)).alias(c) for c in SCAN_COLUMNS]
+    kept = kept_lines(lines, column_positions(lines))
+    cols = [null_if_token(F.get(F.col("fields"), F.col(_position_col(c)))).alias(c)
+            for c in SCAN_COLUMNS]
     return kept.select("file_name", "line_no", *cols)
 
 
