@@ -363,7 +363,7 @@ def duplicate_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            SRC_FILE, LANDED_AT)
 
 
-def latest_record_per_npi(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def latest_record_per_npi(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """The current row per NPI, written as a table bucketed by NPI."""
     cur = duplicates.latest_per_key(TableFolder(spark, tables_dir)(RECORDS), NPI, LANDED_AT, SRC_FILE)
     path = new_work_dir(spark, "latest_record_per_npi")
@@ -451,7 +451,7 @@ def validate_provider_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("file_name", *[c for c in RESULT_COLUMNS if c != "dimension"])
 
 
-def load_provider_table(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def load_provider_table(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Replace the provider table with the typed rows of every complete file.
 
     Names are checked for collisions before anything is written.  The table is
@@ -471,7 +471,7 @@ def load_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(n,)], "rows_written bigint")
 
 
-def sink_key_clustered(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def sink_key_clustered(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     df = TableFolder(spark, tables_dir)(LOADED)
     path = new_work_dir(spark, "provider_clustered")
     name = f"provider_clustered_{uuid.uuid4().hex[:10]}"

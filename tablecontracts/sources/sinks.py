@@ -33,14 +33,30 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get["rows"])
 
 
-def write_key_clustered(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+def bucket_count(spark: SparkSession, buckets: int | None = None) -> int:
+    """``buckets`` if given, else the session's shuffle partition count.
+
+    Bucketed reads run one task per bucket, so the count has to grow with
+    the table; the shuffle partition count is the parallelism the cluster
+    is already tuned for.
+    """
+    return int(buckets) if buckets else int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_key_clustered(df: DataFrame, table: str, key: str, buckets: int | None,
+                        path: str) -> DataFrame:
     """Store ``df`` bucketed and sorted by ``key`` as a catalog table at ``path``.
 
-    Rows with equal keys share a bucket file and are sorted within it, so a
-    lookup reads one bucket and grouping or joining on the key (with the same
-    bucket count) needs no shuffle.  Null keys land in one bucket together.
+    Rows with equal keys share a bucket and are sorted within each file, so
+    a lookup reads one bucket and grouping or joining on the key (with the
+    same bucket count) needs no shuffle.  Null keys land in one bucket
+    together.  Each writing task writes its own file per bucket, so a key
+    held by a large share of the rows is spread over many files of its
+    bucket instead of one task.  ``buckets`` defaults to
+    :func:`bucket_count`.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    n = bucket_count(df.sparkSession, buckets)
+    (df.write.mode("overwrite").bucketBy(n, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
