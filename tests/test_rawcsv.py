@@ -25,6 +25,7 @@ LINES = [
     '1000000006,-9,+4.,N/A',
     '12AB,9223372036854775808,1e999,ok',
     '"1000000007",None,abc,"ends with quote"""',
+    '1000000008,5,,',
 ]
 
 
@@ -110,7 +111,8 @@ def test_schema_drift(lines):
 def test_null_token_counts(lines):
     got = {(r.column_name, r.token): r.field_count for r in rawcsv.null_token_counts(lines).collect()}
     assert got[("tot_benes", "NA")] == 1 and got[("tot_benes", "")] == 1
-    assert got[("tot_srvcs", "NaN")] == 1 and got[("rndrng_prvdr_city", "")] == 1
+    assert got[("tot_srvcs", "NaN")] == 1 and got[("rndrng_prvdr_city", "")] == 2
+    assert got[("tot_srvcs", "")] == 1
 
 
 def test_landing_status(spark, lines):
