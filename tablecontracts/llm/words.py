@@ -19,11 +19,15 @@ BLOCK_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 
-#: Bytes of words that end at white space, and of words of letters (any byte over ASCII counts as one).
-SPACED = np.ones(256, bool)
-SPACED[[0x20, *range(0x09, 0x0E)]] = False
-LETTERS = np.zeros(256, bool)
-LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+#: Classes of bytes; words are runs of one class, and bytes of class 0 stand between words.
+#: Words between white space:
+SPACED = np.ones(256, np.uint8)
+SPACED[[0x20, *range(0x09, 0x0E)]] = 0
+#: Words of letters and digits (any byte beyond ASCII counts as a letter):
+PLAIN = np.zeros(256, np.uint8)
+PLAIN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
+#: The same, with runs of signs as words of their own:
+SIGNED = np.where(PLAIN, PLAIN, 2 * SPACED).astype(np.uint8)
 
 #: A-Z as a-z; every other byte as it is.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -109,21 +113,28 @@ def span_hashes(text: Text, starts: np.ndarray, ends: np.ndarray, fold: bool = T
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def find_words(text: Text, inside: np.ndarray = SPACED, fold: bool = True) -> Words:
-    """The longest runs of bytes that `inside` marks, within each row."""
+def find_words(text: Text, classes: np.ndarray = SPACED, fold: bool = True) -> Words:
+    """The longest runs of bytes of one class, within each row."""
     n = len(text.data)
-    here = inside[text.data]
-    before = np.zeros(n + 1, bool)
+    here = classes[text.data]
+    # The class of each byte's neighbour, or 0 across rows.
+    before = np.zeros(n + 1, np.uint8)
     before[1:] = here
-    before[text.offsets] = False
-    starts = np.flatnonzero(here & ~before[:n])
-    after = np.zeros(n + 1, bool)
+    before[text.offsets] = 0
+    starts = np.flatnonzero((here != before[:n]) & (here > 0))
+    after = np.zeros(n + 1, np.uint8)
     after[:n] = here
-    after[text.offsets] = False
-    ends = np.flatnonzero(here & ~after[1:]) + 1
+    after[text.offsets] = 0
+    ends = np.flatnonzero((here != after[1:]) & (here > 0)) + 1
     return Words(span_hashes(text, starts, ends, fold), starts, ends, np.searchsorted(starts, text.offsets))
 
 
+def hash_of(word: str) -> np.uint64:
+    """The hash that a word has in every text, A-Z as a-z."""
+    data = np.frombuffer(word.encode(), np.uint8)
+    return span_hashes(Text(data, np.array([0, len(data)])), np.array([0]), np.array([len(data)]))[0]
+
+
 def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of every `size` neighbouring words; entry i starts at word i."""
     n = len(hashes) - size + 1
