@@ -20,8 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecontracts.llm.pieces import PieceTable, without_signs
-from tablecontracts.llm.words import Text, blocks, find_words, text_of
+from tablecontracts.llm.pieces import PieceTable, gathered, without_signs
+from tablecontracts.llm.words import Text, blocks, text_of, word_spans
 from tablecontracts.sources.tables import TableFolder
 
 #: How byte-level vocabularies split text before merging: contractions, then letters, digits or
@@ -59,6 +59,7 @@ class ByteBpe:
         back = {letter: b for b, letter in letters.items()}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*vocab.values(), *self.added.values()]) + 1
+        self.every_id = np.arange(size)
         self.bytes_of = np.full(size, b"", object)
         for token, i in vocab.items():
             self.bytes_of[i] = bytes(back[c] for c in token)
@@ -67,24 +68,27 @@ class ByteBpe:
         longest = sorted(self.added, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")") if longest else None
 
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece of text."""
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of text end to end, and how many each has."""
         words: dict[str, int] = {}
-        plans = []
+        plan: list[int] = []
+        firsts = []
         for piece in pieces:
-            plan = []
+            firsts.append(len(plan))
             text = piece.decode()
             for k, part in enumerate(self.cut.split(text) if self.cut else [text]):
                 if k % 2:
-                    plan.append(~self.added[part])
+                    plan.append(-1 - self.added[part])
                 else:
                     plan += [words.setdefault(w, len(words)) for w in WORDS.findall(part)]
-            plans.append(plan)
-        ids = self.merge([w.encode() for w in words])
-        return [[i for p in plan for i in (ids[p] if p >= 0 else (~p,))] for plan in plans]
-
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word, after all merge rules that apply."""
+        ids, sizes = self.merge([w.encode() for w in words])
+        # Added tokens count from the end: number -1 - id stands for that id.
+        begins = np.concatenate([np.cumsum(sizes) - sizes, len(ids) + self.every_id[::-1]])
+        ids, sizes = np.concatenate([ids, self.every_id]), np.concatenate([sizes, np.ones_like(self.every_id)])
+        return gathered(ids, begins[plan], sizes[plan]), np.add.reduceat(sizes[plan], firsts)
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end after every merge rule that applies, and how many each has."""
         # All words' symbols end to end, with -1 before, between and after them.
         raw = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8)
         ends = np.cumsum([0] + [len(w) + 1 for w in words])
@@ -130,9 +134,8 @@ class ByteBpe:
             before[end] = at
             start = before[at]
             note(np.concatenate([start, at]), np.concatenate([at, end]))
-        ids = symbols[symbols >= 0].tolist()
-        upto = np.cumsum(symbols >= 0)[ends].tolist()
-        return [ids[a:b] for a, b in zip(upto[:-1], upto[1:], strict=True)]
+        left_over = symbols >= 0
+        return symbols[left_over], np.diff(np.cumsum(left_over)[ends])
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are no UTF-8 become replacement characters."""
@@ -153,7 +156,7 @@ def _pieces(text: Text) -> tuple[np.ndarray, np.ndarray]:
     A word is only closed where no white space outside ASCII stands at its
     end, since that belongs to one run with the white space that follows.
     """
-    ends = find_words(text, fold=False).ends
+    _, ends = word_spans(text)
     data = text.data
     wide = (data[np.maximum(ends - 2, 0)] == 0xC2) | ((data[np.maximum(ends - 3, 0)] >> 2) == 0xE0 >> 2)
     cuts = np.union1d(text.offsets, ends[~wide])

@@ -18,14 +18,14 @@ def _byte_table() -> np.ndarray:
 _BYTE = _byte_table()
 
 
-def _after_zeros(crc: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    return (lanes[0][crc & 255] ^ lanes[1][(crc >> 8) & 255]
-            ^ lanes[2][(crc >> 16) & 255] ^ lanes[3][crc >> 24])
+def _after_zeros(crc: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """Checksums moved over zero bytes by a table for each half of their bits."""
+    return halves[0][crc & 0xFFFF] ^ halves[1][crc >> 16]
 
 
 def _zero_tables() -> list[np.ndarray]:
-    """Table k moves a checksum over 2**k zero bytes, one lane for each of its four bytes."""
-    single = np.stack([np.arange(256, dtype=np.uint32) << np.uint32(8 * lane) for lane in range(4)])
+    """Table k moves a checksum over 2**k zero bytes."""
+    single = np.stack([np.arange(1 << 16, dtype=np.uint32) << np.uint32(16 * half) for half in range(2)])
     tables = [_BYTE[single & 255] ^ (single >> 8)]
     while 1 << len(tables) <= _WIDTH:
         tables.append(_after_zeros(tables[-1], tables[-1]))
@@ -33,7 +33,8 @@ def _zero_tables() -> list[np.ndarray]:
 
 
 _ZEROS = _zero_tables()
-_PAIR = _after_zeros(_BYTE, _ZEROS[0])
+_FIRST = np.arange(1 << 16, dtype=np.uint32)
+_PAIR = _after_zeros(_BYTE[_FIRST & 255], _ZEROS[0]) ^ _BYTE[_FIRST >> 8]
 
 
 def crc32c(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -50,8 +51,7 @@ def crc32c(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     for k in range(4):
         long = sizes > k
         padded[to[long] + k] ^= 255
-    pairs = padded.reshape(-1, 2)
-    crc = (_PAIR[pairs[:, 0]] ^ _BYTE[pairs[:, 1]]).reshape(-1, _WIDTH // 2)
+    crc = _PAIR[padded.view("<u2")].reshape(-1, _WIDTH // 2)
     for table in _ZEROS[1:6]:
         crc = _after_zeros(crc[:, ::2], table) ^ crc[:, 1::2]
     crc = crc[:, 0]

@@ -7,7 +7,7 @@ ids of the pieces it has met and looks the rest up by hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -51,11 +51,13 @@ def gathered(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.nd
 class PieceTable:
     """Ids of the pieces met so far; starts anew beyond `most` pieces.
 
+    `encode` gets new pieces and returns their ids end to end, and how many each has.
+
     With `fold`, pieces that differ only in the case of A-Z share their ids,
     but for those with a "<": names of special tokens are told by their case.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], fold: bool = False,
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], fold: bool = False,
                  most: int = 1_500_000):
         self.encode, self.fold, self.most = encode, fold, most
         self.clear()
@@ -76,15 +78,23 @@ class PieceTable:
             codes, keys = pd.factorize(self._hashes(text, starts, ends))
             first = np.empty(len(keys), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
-            new = np.flatnonzero(self._slots(keys) < 0)
+            # Sorted, since a sorted search in the known keys is several times as fast.
+            order = np.argsort(keys)
+            keys, first = keys[order], first[order]
+            place = np.empty(len(keys), np.int64)
+            place[order] = np.arange(len(keys))
+            slots = self._slots(keys)
+            new = np.flatnonzero(slots < 0)
             raw = text.data.tobytes()
             pieces += [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
             fresh.append(keys[new])
-            coded.append((codes, keys))
+            coded.append((place[codes], keys, slots, new))
         if pieces:
             keys, at = np.unique(np.concatenate(fresh), return_index=True)
-            self._add(keys, self.encode([pieces[i] for i in at.tolist()]))
-        return [self._slots(keys)[codes] for codes, keys in coded]
+            self._add(keys, *self.encode([pieces[i] for i in at.tolist()]))
+        for _, keys, slots, new in coded:
+            slots[new] = self._slots(keys[new])
+        return [slots[codes] for codes, _, slots, _ in coded]
 
     def tokens(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these pieces end to end, and how many each has."""
@@ -105,11 +115,9 @@ class PieceTable:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.slots[at], -1)
 
-    def _add(self, keys: np.ndarray, encoded: Sequence[Sequence[int]]) -> None:
-        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
-        ids = np.fromiter((i for piece in encoded for i in piece), np.int32, int(sizes.sum()))
+    def _add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         slots = np.arange(len(keys), dtype=np.int32) + len(self.sizes)
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
         self.begins = np.append(self.begins, np.cumsum(sizes) - sizes + len(self.ids))
-        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+        self.sizes, self.ids = np.append(self.sizes, sizes.astype(np.int32)), np.append(self.ids, ids.astype(np.int32))

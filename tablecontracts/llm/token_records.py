@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 
 from tablecontracts.llm.checksums import crc32c, masked
 from tablecontracts.llm.pieces import PieceTable, without_signs
-from tablecontracts.llm.words import blocks, find_words, text_of
+from tablecontracts.llm.words import blocks, text_of, word_spans
 from tablecontracts.sources.tables import TableFolder, new_work_dir
 
 INDEX = "doc_id long, shard int, file string, offset long, length long, n_tokens long"
 _HEAD = np.dtype([("length", "<u8"), ("length_sum", "<u4")])
 _PREFIX = np.dtype([("has_id", "u1"), ("width", "u1"), ("doc_id", "<i8")])
 _BUFFER = 4 << 20
+_BETWEEN = "\x01"
+_TOGETHER = 2000
 _tables: dict[int, PieceTable] = {}
 
 
@@ -45,9 +47,27 @@ def _piece_table(tokenizer_json: str) -> PieceTable:
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
 
-        def encode(words: list[bytes]) -> list[list[int]]:
-            got = tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-            return [x.ids for x in got]
+        def ids_of(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        between = ids_of(_BETWEEN)[0]
+
+        def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            """Encode many words as one text, with a sign between them that no other word holds."""
+            ids, alone = [], []
+            for k in range(0, len(words), _TOGETHER):
+                texts = [w.decode() for w in words[k:k + _TOGETHER]]
+                alone += [k + i for i, t in enumerate(texts) if _BETWEEN in t]
+                ids += ids_of("".join(f"{t.replace(_BETWEEN, '')} {_BETWEEN} " for t in texts))
+            ids = np.array(ids, np.int32)
+            ends = np.flatnonzero(ids == between)
+            sizes = np.diff(ends, prepend=-1) - 1
+            ids = np.delete(ids, ends)
+            for i in reversed(alone):
+                at, own = int(sizes[:i].sum()), ids_of(words[i].decode())
+                ids = np.concatenate([ids[:at], own, ids[at + sizes[i]:]])
+                sizes[i] = len(own)
+            return ids, sizes
 
         _tables[key] = PieceTable(encode, fold=True)
     return _tables[key]
@@ -96,8 +116,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
                 out = store.open_output_stream(part)
                 table = _piece_table(shared.value)
             text = text_of(batch.column("text"))
-            words = find_words(text, fold=False)
-            starts, ends = without_signs(text, words.starts, words.ends)
+            starts, ends = without_signs(text, *word_spans(text))
             ids, sizes = table.tokens(table.learn([(text, starts, ends)])[0])
             upto = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, text.offsets)]
             doc_ids = batch.column("doc_id").to_pylist()

@@ -113,20 +113,25 @@ def span_hashes(text: Text, starts: np.ndarray, ends: np.ndarray, fold: bool = T
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def find_words(text: Text, classes: np.ndarray = SPACED, fold: bool = True) -> Words:
-    """The longest runs of bytes of one class, within each row."""
+def word_spans(text: Text, classes: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of the longest runs of bytes of one class, within each row."""
     n = len(text.data)
     here = classes[text.data]
     # The class of each byte's neighbour, or 0 across rows.
     before = np.zeros(n + 1, np.uint8)
     before[1:] = here
     before[text.offsets] = 0
-    starts = np.flatnonzero((here != before[:n]) & (here > 0))
     after = np.zeros(n + 1, np.uint8)
     after[:n] = here
     after[text.offsets] = 0
-    ends = np.flatnonzero((here != after[1:]) & (here > 0)) + 1
-    return Words(span_hashes(text, starts, ends, fold), starts, ends, np.searchsorted(starts, text.offsets))
+    inside = here > 0
+    return np.flatnonzero((here != before[:n]) & inside), np.flatnonzero((here != after[1:]) & inside) + 1
+
+
+def find_words(text: Text, classes: np.ndarray = SPACED) -> Words:
+    """The words of all rows; A-Z count as a-z in their hashes."""
+    starts, ends = word_spans(text, classes)
+    return Words(span_hashes(text, starts, ends), starts, ends, np.searchsorted(starts, text.offsets))
 
 
 def hash_of(word: str) -> np.uint64:
