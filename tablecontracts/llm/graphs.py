@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _stars(links: DataFrame) -> bool:
+    """Whether every node with a link up has one alone, to a node without any."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame, work: str) -> DataFrame:
     """Each linked node with the smallest node of its component: columns node, root.
 
@@ -23,8 +30,8 @@ def components(links: DataFrame, work: str) -> DataFrame:
 
     # Every link hangs a larger node on a smaller one.
     links = kept(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "0")
-    step, before = 0, None
-    while True:
+    step = 0
+    while not _stars(links):
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = kept(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), f"{step}-large")
         large = both.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -33,9 +40,5 @@ def components(links: DataFrame, work: str) -> DataFrame:
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         step += 1
         links = kept(small.unionAll(least.select("a", F.col("least").alias("b"))).distinct(), str(step))
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

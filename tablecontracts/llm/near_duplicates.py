@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     joined = (nodes.select("node", "signature").join(roots, "node", "left")
               .select("node", "signature", F.coalesce("root", "node").alias("root")))
     second = kept(_candidates(members, joined, forest=False).join(first, ["a", "b"], "left_anti"), "second-pairs")
-    links = links.unionAll(kept(_verified(second, texts), "second-links"))
+    links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(_verified(second, texts))
     roots = kept(components(links, f"{work}/second"), "second-roots")
 
     named = (nodes.select("node", "least_id").join(roots, "node", "left")
