@@ -58,8 +58,8 @@ class PieceTable:
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], fold: bool = False,
-                 most: int = 1_500_000):
-        self.encode, self.fold, self.most = encode, fold, most
+                 most: int = 1_500_000, dtype: type = np.int32):
+        self.encode, self.fold, self.most, self.dtype = encode, fold, most, dtype
         self.clear()
 
     def clear(self) -> None:
@@ -67,7 +67,7 @@ class PieceTable:
         self.slots = np.zeros(0, np.int32)
         self.begins = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, self.dtype)
 
     def learn(self, found: list[tuple[Text, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
         """The slot of every piece of each (text, starts, ends), after encoding the new ones together."""
@@ -120,4 +120,4 @@ class PieceTable:
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
         self.begins = np.append(self.begins, np.cumsum(sizes) - sizes + len(self.ids))
-        self.sizes, self.ids = np.append(self.sizes, sizes.astype(np.int32)), np.append(self.ids, ids.astype(np.int32))
+        self.sizes, self.ids = np.append(self.sizes, sizes.astype(np.int32)), np.append(self.ids, ids.astype(self.dtype))
