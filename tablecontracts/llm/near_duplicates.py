@@ -196,18 +196,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text", "other").mapInArrow(confirm, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
-    """Each document's component of near-duplicates: doc_id, n_shingles, component_id, kept.
-
-    Documents are linked where 100 * intersection >= 75 * union of their
-    distinct shingles of five words (A-Z as a-z, words between white space). A
-    text of fewer words is one shingle; one without words, or null, is linked
-    with nothing. component_id is the smallest doc_id that links reach, and the
-    document that has it is kept. Every row gives a row. Rows with equal ids and
-    different texts are linked by their texts alone; null ids are never a
-    component's id unless all its ids are null. Intermediate tables are written
-    under `work`.
-    """
+def _classes(docs: DataFrame, work: str) -> DataFrame:
+    """For each document its key, number of shingles, root node and component_id; without words, a null root."""
     spark = docs.sparkSession
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
 
@@ -243,10 +233,40 @@ def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     named = (nodes.select("node", "least_id").join(roots, "node", "left")
              .select("node", "least_id", F.coalesce("root", "node").alias("root")))
     ids = kept(named.groupBy("root").agg(F.min("least_id").alias("component_id")), "ids")
-    classes = kept(named.join(ids, "root").select("node", "component_id"), "classes")
-    return signed.select("doc_id", "n_shingles", "node").join(classes, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.expr("doc_id <=> component_id"))
+    classes = kept(named.join(ids, "root").select("node", "root", "component_id"), "classes")
+    return signed.select("doc_id", "text_key", "n_shingles", "node").join(classes, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", "root",
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+def near_duplicates(docs: DataFrame, work: str) -> DataFrame:
+    """Each document's component of near-duplicates: doc_id, n_shingles, component_id, kept.
+
+    Documents are linked where 100 * intersection >= 75 * union of their
+    distinct shingles of five words (A-Z as a-z, words between white space). A
+    text of fewer words is one shingle; one without words, or null, is linked
+    with nothing. component_id is the smallest doc_id that links reach, and the
+    document that has it is kept. Every row gives a row. Rows with equal ids and
+    different texts are linked by their texts alone; null ids are never a
+    component's id unless all its ids are null. Intermediate tables are written
+    under `work`.
+    """
+    return _classes(docs, work).select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, work: str) -> DataFrame:
+    """The documents, with all their columns, less all but one of each component (see `near_duplicates`).
+
+    The one with the smallest doc_id stays. Of rows repeated with the same id
+    and text one stays; texts without words stay for each id.
+    """
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    classes = _classes(docs, work)
+    chosen = (classes.where("root is not null").groupBy("root").agg(F.min(first).alias("one")).select("one.*")
+              .unionAll(classes.where("root is null").select(F.col("doc_id").isNull(), "doc_id", "text_key")))
+    one, other = F.xxhash64("doc_id", "text_key"), F.hash("text_key", "doc_id")
+    chosen = chosen.select(one.alias("_one"), other.alias("_other"))
+    keyed = docs.withColumn("text_key", F.xxhash64("text")).withColumns({"_one": one, "_other": other})
+    return keyed.join(chosen, ["_one", "_other"], "left_semi").dropDuplicates(["_one", "_other"]).select(docs.columns)
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
