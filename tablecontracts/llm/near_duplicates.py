@@ -27,11 +27,12 @@ from tablecontracts.sources.tables import TableFolder, new_work_dir
 SHINGLE = 5
 SIMILARITY = 75
 _BANDS, _ROWS = 30, 5
-_HASHES = _BANDS * _ROWS
-_BATCH = 30
+#: MinHash values of a signature; the first ones also make up the bands.
+_HASHES = 450
+_BATCH = 50
 #: Bands that the first pass looks at; it only has to connect most of each group.
 _FIRST_BANDS = 8
-_MISS = 1e-4
+_MISS = 1e-5
 #: Nodes of a bucket that one task compares with each other; larger buckets are split.
 _BLOCK = 512
 _SEEDS = mixed(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64)).astype(np.uint32)
@@ -73,7 +74,7 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               for m, f in zip(_MASKS, _FACTORS, strict=True)], 1)
             keys = np.full((len(full), _BANDS), np.arange(1, _BANDS + 1, dtype=np.uint64))
             for k in range(_ROWS):
-                keys = mixed(keys) + least[:, k::_ROWS]
+                keys = mixed(keys) + least[:, k:_BANDS * _ROWS:_ROWS]
             keys = mixed(keys).view(np.int64)
             own = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
             for i, row in enumerate(full.tolist()):
@@ -213,22 +214,23 @@ def _classes(docs: DataFrame, work: str) -> DataFrame:
         F.first("signature").alias("signature"), F.first("bands").alias("bands")), "nodes")
     places = nodes.select("node", F.posexplode("bands").alias("k", "band"))
     buckets = kept(places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = kept(places.join(buckets, "band"), "members")
+    # Neither side of these two joins has a bound on its size, so both are always shuffled.
+    members = kept(places.join(buckets.hint("merge"), "band"), "members")
     # One text for each node that has candidates.
     wanted = kept(members.select("node").distinct().join(nodes.select("node", "example"), "node")
                   .select("node", "example.doc_id", "example.text_key"), "wanted").alias("w")
-    texts = kept(keyed.alias("d").join(wanted, F.expr("d.doc_id <=> w.doc_id and d.text_key = w.text_key"))
+    texts = kept(keyed.alias("d").join(wanted.hint("merge"), F.expr("d.doc_id <=> w.doc_id and d.text_key = w.text_key"))
                  .select("w.node", "d.text").dropDuplicates(["node"]), "texts")
 
     alone = nodes.select("node", "signature", F.col("node").alias("root"))
     first = kept(_candidates(members.where(F.col("k") < _FIRST_BANDS), alone, forest=True), "first-pairs")
     links = kept(_verified(first, texts), "first-links")
-    roots = kept(components(links, f"{work}/first"), "first-roots")
+    roots = components(links, f"{work}/first")
     joined = (nodes.select("node", "signature").join(roots, "node", "left")
               .select("node", "signature", F.coalesce("root", "node").alias("root")))
     second = kept(_candidates(members, joined, forest=False).join(first, ["a", "b"], "left_anti"), "second-pairs")
     links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(_verified(second, texts))
-    roots = kept(components(links, f"{work}/second"), "second-roots")
+    roots = components(links, f"{work}/second")
 
     named = (nodes.select("node", "least_id").join(roots, "node", "left")
              .select("node", "least_id", F.coalesce("root", "node").alias("root")))
