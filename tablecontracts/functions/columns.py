@@ -24,7 +24,7 @@ def normalize_name(name: str) -> str:
 
 def normalize_name_col(c: Column) -> Column:
     """The same normalization as :func:`normalize_name`, as a Spark expression."""
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(c, r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+$", "")
     return F.replace(F.lower(trimmed), F.lit(" "), F.lit("_"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecontracts.functions.columns import col, is_float, is_present
+from tablecontracts.functions.salting import SALT, for_each_salt, with_salt
 
 
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
@@ -45,7 +46,10 @@ def duplicate_key_groups(df: DataFrame, key: str, file_col: str, time_col: str)
     present = df.where(is_present(col(key), dt))
     keys = (present.groupBy(col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
             .where(F.col("__c") > 1).select("__k"))
-    rows = present.join(keys, col(key) == F.col("__k"), "left_semi")
+    # A common key's rows are spread over many tasks by the salt.
+    keys = for_each_salt(keys, "__k_salt")
+    rows = with_salt(present).join(
+        keys, (col(key) == F.col("__k")) & (F.col(SALT) == F.col("__k_salt")), "left_semi").drop(SALT)
     distinct_rows = rows.groupBy(*[col(c) for c in df.columns]).agg(
         F.count(F.lit(1)).alias("__n"))
     per_key = distinct_rows.groupBy(col(key).alias("npi")).agg(

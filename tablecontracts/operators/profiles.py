@@ -114,31 +114,30 @@ def top_values_per_column(df: DataFrame, columns: list[str], k: int = 10) -> Dat
 
 
 def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.01,
-                  sample_rows: int = 1_000_000, seed: int = 11) -> DataFrame:
+                  tracked: int = 10_000) -> DataFrame:
     """Values (null included) that each hold at least ``share`` of all rows.
 
-    Candidates come from a uniform row sample of about ``sample_rows`` rows:
-    every value holding at least half the share in the sample.  At most
-    2 / share values per column can do that, so the candidate set has a proven
-    size bound and is broadcast.  The candidates are then counted exactly over
-    the whole table in one pass, and those reaching the share are returned
-    with their true counts.  With a million sampled rows a value at the share
-    lies about 50 standard errors above the candidate cut.  Tables no larger
-    than the sample are counted whole.
+    Candidates come from one frequent-items sketch per column, which tracks up
+    to ``tracked`` values and misses none whose share is well over 2 /
+    ``tracked``.  At most 2 / share candidates per column are taken, so their
+    number has a proven bound and they are broadcast.  They are then counted
+    exactly over the whole table in one pass, and those reaching the share are
+    returned with their true counts.
     """
     total = df.count()
     if total == 0:
         return df.sparkSession.createDataFrame(
             [], "column_name string, value string, is_null boolean, approx_rows double")
-    fraction = min(1.0, sample_rows / total)
-    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    cells = (_value_cells(sample, columns, keep_null=True)
-             .withColumn("is_null", F.col("value").isNull())
-             .groupBy("column_name", "value", "is_null").agg(F.count(F.lit(1)).alias("cnt")))
-    sampled = cells.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    candidates = (cells.join(sampled, "column_name")
-                  .where(F.col("cnt") >= F.col("n") * F.lit(share / 2))
-                  .select("column_name", "value", "is_null"))
+    most = int(2 / share)
+    texts = df.select(*[col(c).cast("string").alias(f"c{i}") for i, c in enumerate(columns)])
+    sketches = texts.agg(*[F.expr(f"approx_top_k(c{i}, {most}, {max(tracked, most)})").alias(f"c{i}")
+                           for i in range(len(columns))])
+    # Null is always a candidate; the sketches' own entry for it, if any, is dropped.
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.array_append(
+        F.filter(F.transform(f"c{i}", lambda x: x["item"]), lambda v: v.isNotNull()),
+        F.lit(None).cast("string")).alias("items")) for i, c in enumerate(columns)])
+    candidates = sketches.select(F.inline(named)).select("column_name", F.explode("items").alias("value"))
+    candidates = candidates.withColumn("is_null", F.col("value").isNull())
     cand = F.broadcast(candidates.withColumnRenamed("value", "cand_value"))
     all_cells = _value_cells(df, columns, keep_null=True).withColumn("is_null", F.col("value").isNull())
     matched = all_cells.join(cand, (all_cells.column_name == cand.column_name)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecontracts.functions import sqltext as S
+from tablecontracts.functions.salting import SALT, for_each_salt, with_salt
 from tablecontracts.functions.columns import col, is_float, is_present, is_string
 from tablecontracts.operators.rules import (
     BETWEEN,
@@ -31,7 +32,6 @@ from tablecontracts.operators.rules import (
     DIGITS,
     IN_SET,
     LENGTH_EQUALS,
-    MISSING_COLUMN,
     NOT_NULL,
     OF_TYPE,
     ROW_COUNT_BETWEEN,
@@ -138,8 +138,7 @@ def literal_result_sql(b: Binding) -> str | None:
     """Results that need no data: schema and type rules, and unbindable rules."""
     r = b.rule
     if r.check_type == COLUMN_EXISTS:
-        err = None if b.error in (None, MISSING_COLUMN) else b.error
-        return result_sql(r, S.boolean(b.error is None), error=S.string(err))
+        return result_sql(r, S.boolean(b.error is None))
     if b.error is not None:
         return result_sql(r, "FALSE", error=S.string(b.error))
     if r.check_type == OF_TYPE:
@@ -271,9 +270,8 @@ def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules",
     Uniqueness is judged against the whole table (or within each group of
     ``group_by``): a row breaks it when its present value occurs on two or
     more rows.  The repeated values come from a grouped count that Spark
-    combines per partition; they are joined back on the value, and adaptive
-    execution splits a skewed value's rows across tasks, so no group of rows
-    is gathered in one place.
+    combines per partition; they are joined back on the value and a salt, so
+    the rows of one common value are spread over many tasks.
     """
     group_by = list(group_by)
     bindings = bind_suite(suite, df.schema)
@@ -291,10 +289,12 @@ def with_breaks(df: DataFrame, suite: Suite, column: str = "broken_rules",
                     .groupBy(*gkeys, key).agg(F.count(F.lit(1)).alias("__n"))
                     .where(F.col("__n") > 1)
                     .select(*gkeys, key, F.lit(True).alias(hit)))
-            cond = col(b.column) == F.col(key)
+            out = with_salt(out)
+            dups = for_each_salt(dups, f"{key}_salt")
+            cond = (col(b.column) == F.col(key)) & (F.col(SALT) == F.col(f"{key}_salt"))
             for g, k in zip(group_by, gkeys):
                 cond = cond & (col(g) == F.col(k))
-            out = out.join(dups, cond, "left").drop(key, *gkeys)
+            out = out.join(dups, cond, "left").drop(key, *gkeys, f"{key}_salt", SALT)
             flags.append(f"CASE WHEN {hit} THEN {int(b.rule.rule_pos)} END")
             continue
         cond = breaks_sql(b)

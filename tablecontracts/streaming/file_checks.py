@@ -20,7 +20,7 @@ from tablecontracts.streaming.ingest import BATCH_COL, new_complete_files, run_m
 def stream_file_validation(spark: SparkSession, manifest_dir: str, manifest_schema,
                            lines: DataFrame, suite: Suite, results: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_complete_files(batch, results, batch_id)
+        new = new_complete_files(batch, manifest_dir, results, batch_id)
         file_lines = lines.join(new.select("file_name"), "file_name")
         with checked_files(file_lines, suite) as checked:
             out = checked.join(new.withColumnRenamed("landed_at", "checked_file_landed_at"),
@@ -30,5 +30,10 @@ def stream_file_validation(spark: SparkSession, manifest_dir: str, manifest_sche
     run_manifest_stream(spark, manifest_dir, manifest_schema, checkpoint, handle)
 
 
+RESULTS_SCHEMA = ("file_name string, rule_pos int, check_type string, column_name string, success boolean, "
+                  "element_count bigint, missing_count bigint, unexpected_count bigint, unexpected_percent double, "
+                  "observed_value string, error string, checked_file_landed_at timestamp")
+
+
 def read_results(spark: SparkSession, results: str) -> DataFrame:
-    return spark.read.parquet(results).drop(BATCH_COL)
+    return spark.read.schema(RESULTS_SCHEMA).parquet(results)

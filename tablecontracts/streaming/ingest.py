@@ -26,13 +26,21 @@ def taken_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame |
     """Files an earlier batch already wrote to ``store``."""
     if not path_exists(spark, store):
         return None
-    return (spark.read.parquet(store).where(F.col(BATCH_COL) < batch_id)
+    # With a schema, a store that has only seen empty batches reads as an empty table.
+    return (spark.read.schema(f"file_name string, {BATCH_COL} bigint").parquet(store)
+            .where(F.col(BATCH_COL) < batch_id)
             .select("file_name").distinct())
 
 
-def new_complete_files(announcements: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """Complete files of this batch that no earlier batch took."""
-    files = complete_files(announcements)
+def new_complete_files(announcements: DataFrame, manifest_dir: str, store: str, batch_id: int) -> DataFrame:
+    """Complete files of this batch that no earlier batch took, with their earliest landing.
+
+    A file may first have been announced incomplete, in an earlier batch, so
+    its landing time is taken from all announcements.
+    """
+    manifest = announcements.sparkSession.read.schema(announcements.schema).parquet(manifest_dir)
+    earliest = manifest.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    files = complete_files(announcements).drop("landed_at").join(earliest, "file_name")
     seen = taken_before(announcements.sparkSession, store, batch_id)
     return files if seen is None else files.join(seen, "file_name", "left_anti")
 
@@ -58,7 +66,7 @@ def ingest_new_files(spark: SparkSession, manifest_dir: str, manifest_schema, li
     """Append the lines of newly complete files to the raw store."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_complete_files(batch, store, batch_id)
+        new = new_complete_files(batch, manifest_dir, store, batch_id)
         taken = new.join(lines, "file_name").select(
             "file_name", "line_no", "line", "landed_at", F.lit(batch_id).alias(BATCH_COL))
         write_batch(taken, store)
@@ -72,4 +80,4 @@ STORE_SCHEMA = "file_name string, line_no bigint, line string, landed_at timesta
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     if not path_exists(spark, store):
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.parquet(store).drop(BATCH_COL)
+    return spark.read.schema(f"{STORE_SCHEMA}, {BATCH_COL} bigint").parquet(store).drop(BATCH_COL)

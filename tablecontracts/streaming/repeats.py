@@ -14,12 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecontracts.functions.columns import col, is_present
+from tablecontracts.functions.salting import SALT, for_each_salt, with_salt
 from tablecontracts.sources.sinks import path_exists
 from tablecontracts.streaming.ingest import BATCH_COL, write_batch
 
 
+def _seen_schema(key_type: T.DataType) -> str:
+    return f"npi {key_type.simpleString()}, first_landed_at timestamp, first_file string"
+
+
 def run_repeat_flags(spark: SparkSession, source_dir: str, schema, key: str, file_col: str,
                      time_col: str, seen_log: str, flagged: str, checkpoint: str,
                      files_per_batch: int = 1) -> None:
@@ -33,7 +39,7 @@ def run_repeat_flags(spark: SparkSession, source_dir: str, schema, key: str, fil
             col(key).alias("npi"), col(file_col).alias("src_file"), col(time_col).alias("landed_at"))
         mine = rows.groupBy("npi").agg(F.min(F.struct("landed_at", "src_file")).alias("b"))
         if path_exists(spark, seen_log):
-            prior = (spark.read.parquet(seen_log).where(F.col(BATCH_COL) < batch_id)
+            prior = (spark.read.schema(f"{_seen_schema(dtype)}, {BATCH_COL} bigint").parquet(seen_log).where(F.col(BATCH_COL) < batch_id)
                      .select("npi", F.struct(F.col("first_landed_at").alias("landed_at"),
                                              F.col("first_file").alias("src_file")).alias("p")))
             both = mine.join(prior, "npi", "left")
@@ -47,7 +53,8 @@ def run_repeat_flags(spark: SparkSession, source_dir: str, schema, key: str, fil
             "npi", F.col("f").getField("landed_at").alias("first_landed_at"),
             F.col("f").getField("src_file").alias("first_file"), F.lit(batch_id).alias(BATCH_COL))
         write_batch(new, seen_log)
-        hits = rows.join(first.select("npi", "f"), "npi").where(
+        # A common NPI's rows are spread over many tasks by the salt.
+        hits = with_salt(rows).join(for_each_salt(first.select("npi", "f"), SALT), ["npi", SALT]).where(
             F.col("landed_at") > F.col("f").getField("landed_at"))
         out = hits.select("npi", "src_file", "landed_at",
                           F.col("f").getField("src_file").alias("first_file"),
@@ -68,4 +75,4 @@ FLAGGED_SCHEMA = ("npi bigint, src_file string, landed_at timestamp, first_file
 def read_flagged(spark: SparkSession, flagged: str) -> DataFrame:
     if not path_exists(spark, flagged):
         return spark.createDataFrame([], FLAGGED_SCHEMA)
-    return spark.read.parquet(flagged).drop(BATCH_COL)
+    return spark.read.schema(f"{FLAGGED_SCHEMA}, {BATCH_COL} bigint").parquet(flagged).drop(BATCH_COL)
