@@ -33,10 +33,10 @@ def components(links: DataFrame, work: str) -> DataFrame:
     step = 0
     while not _stars(links):
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = kept(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), f"{step}-large")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = kept(large.unionAll(least.where("a != least").select("a", F.col("least").alias("b"))), f"{step}-tied")
-        least = kept(large.groupBy("a").agg(F.min("b").alias("least")), f"{step}-small")
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         step += 1
         links = kept(small.unionAll(least.select("a", F.col("least").alias("b"))).distinct(), str(step))

@@ -8,7 +8,8 @@ shingle sets.
 
 Large groups of similar texts are handled without comparing all their texts.
 The first pass verifies only a spanning forest of the likeliest links in each
-bucket, the second one every surviving pair that is not connected yet.
+bucket, the second one every surviving pair that is not connected yet. A pair
+that shares several bands is compared in the first of them alone.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _BANDS, _ROWS = 30, 5
 #: MinHash values of a signature; the first ones also make up the bands.
 _HASHES = 450
 _BATCH = 50
+_BAND_STEP = np.uint64(1 << 8 * _ROWS)
 #: Bands that the first pass looks at; it only has to connect most of each group.
 _FIRST_BANDS = 8
 _MISS = 1e-5
@@ -58,6 +60,14 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILARITY * (len(a) + len(b) - shared)
 
 
+def band_values(signatures: np.ndarray) -> np.ndarray:
+    """The values of each signature's bands, one number for each band."""
+    values = np.zeros((len(signatures), _BANDS), np.uint64)
+    for k in range(_ROWS):
+        values = (values << np.uint64(8)) | signatures[:, k:_BANDS * _ROWS:_ROWS]
+    return values
+
+
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         sets = shingle_sets(batch.column("text"))
@@ -72,11 +82,8 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             short = (values >> np.uint64(32)).astype(np.uint32)
             least = np.stack([np.minimum.reduceat((short ^ m) * f, starts)
                               for m, f in zip(_MASKS, _FACTORS, strict=True)], 1)
-            keys = np.full((len(full), _BANDS), np.arange(1, _BANDS + 1, dtype=np.uint64))
-            for k in range(_ROWS):
-                keys = mixed(keys) + least[:, k:_BANDS * _ROWS:_ROWS]
-            keys = mixed(keys).view(np.int64)
             own = ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+            keys = mixed(band_values(own) + np.arange(1, _BANDS + 1, dtype=np.uint64) * _BAND_STEP).view(np.int64)
             for i, row in enumerate(full.tolist()):
                 nodes[row] = sums[i].tobytes() + marks[i].tobytes()
                 signatures[row], bands[row] = own[i].tobytes(), keys[i]
@@ -87,7 +94,7 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _least_matches() -> list[int]:
-    """For each number of compared values, the fewest equal ones with which a pair may still be similar.
+    """After each batch of compared values, the fewest equal ones with which a pair may still be similar.
 
     Under a flat prior, fewer than that leave a chance below the miss
     probability. Compared values are single bytes, which also agree by chance.
@@ -95,8 +102,8 @@ def _least_matches() -> list[int]:
     share = np.linspace(0, 1, 2001)
     agree = np.clip(share + (1 - share) / 256, 1e-12, 1 - 1e-12)
     enough = share >= SIMILARITY / 100
-    least = [0]
-    for n in range(1, _HASHES + 1):
+    least = []
+    for n in range(_BATCH, _HASHES + 1, _BATCH):
         matches = np.arange(n + 1)[:, None]
         chance = matches * np.log(agree) + (n - matches) * np.log(1 - agree)
         chance = np.exp(chance - chance.max(axis=1, keepdims=True))
@@ -107,9 +114,9 @@ def _least_matches() -> list[int]:
 def _survivors(signatures: np.ndarray, a: np.ndarray, b: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of the pairs (a, b), those that no comparison rules out, with their equal values."""
     equal = np.zeros(len(a), np.int64)
-    for k in range(0, _HASHES, _BATCH):
+    for k, fewest in zip(range(0, _HASHES, _BATCH), least, strict=True):
         equal = equal + (signatures[a, k:k + _BATCH] == signatures[b, k:k + _BATCH]).sum(axis=1)
-        left = equal >= least[min(k + _BATCH, _HASHES)]
+        left = equal >= fewest
         a, b, equal = a[left], b[left], equal[left]
     return a, b, equal
 
@@ -139,9 +146,10 @@ def _forest(a: np.ndarray, b: np.ndarray, equal: np.ndarray) -> list[int]:
 def _candidates(members: DataFrame, nodes: DataFrame, forest: bool) -> DataFrame:
     """Pairs of nodes (a, b) that their signatures leave open.
 
-    `members` has band, node and n (the bucket's size); `nodes` has node,
+    `members` has k, band, node and n (the bucket's size); `nodes` has node,
     signature and root. Pairs with one root are left out. A large bucket is
-    split into blocks, and each pair of blocks is compared by itself.
+    split into blocks, and each pair of blocks is compared by itself. Every pair
+    comes once, from the first band that it shares.
     """
     parts = F.ceil(F.col("n") / _BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -149,11 +157,12 @@ def _candidates(members: DataFrame, nodes: DataFrame, forest: bool) -> DataFrame
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     groups = (spread.groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
               .agg(F.collect_list(F.struct("node", "signature", "root", "own")).alias("rows"),
-                   F.min("root").alias("low"), F.max("root").alias("high"))
-              .where("low != high").select("i", "j", "rows"))
+                   F.min("k").alias("k"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low != high").select("k", "i", "j", "rows"))
+
+    least = _least_matches()
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = _least_matches()
         for batch in batches:
             rows = batch.column("rows")
             flat = rows.flatten()
@@ -163,15 +172,20 @@ def _candidates(members: DataFrame, nodes: DataFrame, forest: bool) -> DataFrame
                 signatures = np.frombuffer(b"".join(flat.field("signature").to_pylist()), np.uint8).reshape(-1, _HASHES)
                 own = flat.field("own").to_numpy()
                 ends = np.cumsum(rows.value_lengths().to_numpy())
-                for start, end, i, j in zip([0, *ends[:-1].tolist()], ends.tolist(), batch.column("i").to_pylist(),
-                                            batch.column("j").to_pylist(), strict=True):
+                places = (batch.column(x).to_pylist() for x in ("k", "i", "j"))
+                for start, end, k, i, j in zip([0, *ends[:-1].tolist()], ends.tolist(), *places, strict=True):
                     order = start + np.argsort(nodes[start:end], kind="stable")
                     a, b = np.triu_indices(end - start, 1)
                     a, b = order[a], order[b]
                     apart = roots[a] != roots[b]
                     if i != j:
                         apart &= own[a] != own[b]
-                    a, b, equal = _survivors(signatures, a[apart], b[apart], least)
+                    a, b = a[apart], b[apart]
+                    earlier = band_values(signatures[start:end])[:, :k]
+                    for values in earlier.T:
+                        new = values[a - start] != values[b - start]
+                        a, b = a[new], b[new]
+                    a, b, equal = _survivors(signatures, a, b, least)
                     if forest and len(a):
                         kept = _forest(a, b, equal)
                         a, b = a[kept], b[kept]
@@ -180,7 +194,7 @@ def _candidates(members: DataFrame, nodes: DataFrame, forest: bool) -> DataFrame
             a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (found_a, found_b))
             yield pa.RecordBatch.from_arrays([flat.field("node").take(pa.array(a)), flat.field("node").take(pa.array(b))], ["a", "b"])
 
-    return groups.mapInArrow(compare, "a binary, b binary").distinct()
+    return groups.mapInArrow(compare, "a binary, b binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
