@@ -451,17 +451,20 @@ def validate_provider_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("file_name", *[c for c in RESULT_COLUMNS if c != "dimension"])
 
 
-def load_provider_table(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+def load_provider_table(spark: SparkSession, tables_dir: str, buckets: int | None = None,
+                        target: str = "provider_table") -> DataFrame:
     """Replace the provider table with the typed rows of every complete file.
 
     Names are checked for collisions before anything is written.  The table is
-    bucketed and sorted by NPI; returns the table read back.
+    bucketed and sorted by NPI, and its property rows_written holds the number
+    of rows counted during the write; returns the table read back.
     """
     tables = TableFolder(spark, tables_dir)
     rows = reports.normalize_names(provider_files.loaded_rows(tables(LINES), tables(LANDED)))
     path = new_work_dir(spark, "provider_table")
-    name = f"provider_table_{uuid.uuid4().hex[:10]}"
-    return sinks.write_key_clustered(rows, name, "rndrng_npi", buckets, path)
+    written = sinks.replace_key_clustered(rows, target, "rndrng_npi", buckets, path)
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('rows_written' = '{written}')")
+    return spark.table(target)
 
 
 def load_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ layout); JDBC targets live in :mod:`tablecontracts.sources.jdbc`.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +51,34 @@ def write_key_clustered(df: DataFrame, table: str, key: str, buckets: int | None
     Rows with equal keys share a bucket and are sorted within each file, so
     a lookup reads one bucket and grouping or joining on the key (with the
     same bucket count) needs no shuffle.  Null keys land in one bucket
-    together.  Each writing task writes its own file per bucket, so a key
-    held by a large share of the rows is spread over many files of its
-    bucket instead of one task.  ``buckets`` defaults to
+    together.  A bucket's rows are gathered before the write, so it is one
+    file; adaptive execution splits a bucket that a common key makes large
+    over several tasks and files.  ``buckets`` defaults to
     :func:`bucket_count`.
     """
     n = bucket_count(df.sparkSession, buckets)
-    (df.write.mode("overwrite").bucketBy(n, key).sortBy(key)
+    (df.hint("rebalance", n, col(key)).write.mode("overwrite").bucketBy(n, key).sortBy(key)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
 
+def replace_key_clustered(df: DataFrame, table: str, key: str, buckets: int | None, path: str) -> int:
+    """Put ``df`` in the place of a standing catalog table and return the rows written.
+
+    The new rows are written in full under ``path``, a fresh folder, before
+    the name moves to them, so a load that fails leaves the old table as it
+    was.  Layout as in :func:`write_key_clustered`.  Files of an earlier load
+    stay in that load's own folder.
+    """
+    spark = df.sparkSession
+    obs = Observation("rows_loaded")
+    fresh = f"{table}_{uuid.uuid4().hex[:10]}"
+    write_key_clustered(df.observe(obs, F.count(F.lit(1)).alias("rows")), fresh, key, buckets, path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return int(obs.get["rows"])
+
+
 def to_loaded_form(records: DataFrame, key: str = "Rndrng_NPI",
                    drop: tuple[str, ...] = ("src_file", "landed_at")) -> DataFrame:
     """Provider rows as the loaded table spells them: normalized names,
@@ -122,9 +140,5 @@ def chunked_load(df: DataFrame, target: str, state_dir: str, chunks: int = 16,
     return written
 
 
-def chunks_complete(spark: SparkSession, state_dir: str, chunks: int) -> bool:
-    return all(path_exists(spark, f"{state_dir}/committed/chunk={i}") for i in range(chunks))
-
-
 def read_chunked(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("chunk")

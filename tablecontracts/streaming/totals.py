@@ -69,8 +69,11 @@ def run_rule_totals(spark: SparkSession, source_dir: str, schema, suite: Suite,
     q.awaitTermination()
 
 
-def current_totals(spark: SparkSession, log: str, suite: Suite) -> DataFrame:
-    """Per row-level rule: rows seen, rows breaking it so far, and success."""
+def current_totals(spark: SparkSession, log: str, suite: Suite, schema) -> DataFrame:
+    """Per row-level rule: rows seen, rows breaking it so far, and success.
+
+    A rule that cannot run on the stream's ``schema`` fails without counts.
+    """
     latest = (spark.read.parquet(log).groupBy("rule_pos", "value")
               .agg(F.max_by("n", BATCH_COL).alias("n")))
     uniq = [r.rule_pos for r in suite.rules if r.check_type == UNIQUE]
@@ -84,5 +87,7 @@ def current_totals(spark: SparkSession, log: str, suite: Suite) -> DataFrame:
     unexpected = F.coalesce(
         F.when(F.col("rule_pos").isin(uniq) if uniq else F.lit(False), F.col("dups"))
         .otherwise(F.col("flat")), F.lit(0)).cast("bigint")
-    return j.select(F.col("rule_pos").cast("int"), F.col("element_count").cast("bigint"),
-                    unexpected.alias("unexpected_count"), (unexpected == 0).alias("success"))
+    broken = [b.rule.rule_pos for b in bind_suite(suite, schema) if b.error is not None]
+    runs = ~F.col("rule_pos").isin(broken) if broken else F.lit(True)
+    return j.select(F.col("rule_pos").cast("int"), F.when(runs, F.col("element_count")).cast("bigint").alias("element_count"),
+                    F.when(runs, unexpected).alias("unexpected_count"), (runs & (unexpected == 0)).alias("success"))

@@ -64,6 +64,20 @@ def test_write_counted(spark, scratch):
     assert sinks.write_counted(df, scratch) == 1234
 
 
+def test_a_load_replaces_the_standing_table(spark, scratch):
+    # Made-up keys; half of the rows share one.
+    df = spark.range(4000).selectExpr("if(id % 2 = 0, '9', string(id % 50)) AS k", "id AS v").repartition(12)
+    table = f"loaded_{uuid.uuid4().hex[:8]}"
+    assert sinks.replace_key_clustered(df.limit(7), table, "k", 4, f"{scratch}/a") == 7
+    assert sinks.replace_key_clustered(df, table, "k", 4, f"{scratch}/b") == 4000
+    got = spark.table(table)
+    assert rows_of(got) == rows_of(df)
+    assert len(got.inputFiles()) <= 4
+    grouped = got.groupBy("k").count()
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_chunked_load_resumes_without_repeats(spark, scratch):
     # Made-up rows with exact copies and a NaN.
     df = spark.createDataFrame([(i % 37, float(i % 5) if i % 7 else float("nan")) for i in range(500)],
@@ -120,15 +134,15 @@ def _arrive(df, source):
 def test_stream_totals_equal_batch_results(spark, scratch):
     df = _provider_like(spark)
     suite = Suite("t", None, (Rule(1, "not_null", "pay"), Rule(2, "between", "pay", min_value=0.0),
-                              Rule(3, "unique", "npi")))
+                              Rule(3, "unique", "npi"), Rule(4, "not_null", "no_such_column")))
     source, log, ckpt = f"{scratch}/src", f"{scratch}/log", f"{scratch}/ck"
     for i, _ in enumerate(_arrive(df, source)):
         if i != 1:
             totals.run_rule_totals(spark, source, df.schema, suite, log, ckpt)
     totals.run_rule_totals(spark, source, df.schema, suite, log, ckpt)
-    got = {r.rule_pos: (r.element_count, r.unexpected_count) for r in
-           totals.current_totals(spark, log, suite).collect()}
-    want = {r.rule_pos: (r.element_count, r.unexpected_count) for r in evaluate(df, suite).collect()}
+    got = {r.rule_pos: (r.element_count, r.unexpected_count, r.success) for r in
+           totals.current_totals(spark, log, suite, df.schema).collect()}
+    want = {r.rule_pos: (r.element_count, r.unexpected_count, r.success) for r in evaluate(df, suite).collect()}
     assert got == want
 
 
