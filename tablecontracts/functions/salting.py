@@ -13,6 +13,8 @@ from tablecontracts.functions.columns import col
 
 SALT = "__salt"
 SALTS = 64
+# Largest measured size, as JSON text, of a table that is sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def with_salt(df: DataFrame) -> DataFrame:
@@ -23,3 +25,16 @@ def with_salt(df: DataFrame) -> DataFrame:
 def for_each_salt(keys: DataFrame, name: str) -> DataFrame:
     """Each row once for every salt, as column ``name``."""
     return keys.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """The rows with the columns that ``per_key``, one row for each key, holds for them.
+
+    Rows whose key it lacks are left out.  ``per_key`` is measured first: up to
+    BROADCAST_BYTES it goes to the rows, which then need no shuffle; beyond
+    that both sides are shuffled by key and salt.
+    """
+    size = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_key), key)
+    return with_salt(rows).join(for_each_salt(per_key, SALT), [key, SALT]).drop(SALT)

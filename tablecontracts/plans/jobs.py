@@ -340,11 +340,12 @@ def payment_outliers(spark: SparkSession, tables_dir: str, threshold: float = 5.
 
     Robust z-score 0.6745 * (rate - median) / MAD within each provider type,
     over rows with a present payment and a positive service count; rows
-    beyond ``threshold`` are returned.
+    beyond ``threshold`` are returned.  Rows without a type are one type, and
+    where most rates of a type are equal the mean deviation replaces the MAD.
     """
     df = TableFolder(spark, tables_dir)(RECORDS)
     out = outliers.robust_outliers(df, PROVIDER_TYPE, PAYMENT, "Tot_Srvcs",
-                                   [NPI, SRC_FILE], threshold)
+                                   [NPI, SRC_FILE], new_work_dir(spark, "payment_outliers"), threshold)
     return out.select(F.col(NPI).alias("npi"), SRC_FILE,
                       F.col("group_value").alias("provider_type"),
                       F.col("rate").alias("payment_per_service"),
@@ -439,9 +440,8 @@ def release_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_provider_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete landed file against the file suite, report written.
 
-    The complete files' lines are parsed once and kept (memory, then disk)
-    while types are inferred and the rules judged, and the per-file column
-    bindings are derived once; lost blocks are recomputed from the source.
+    One pass over the lines finds each file's types and counts its violations;
+    a second one counts repeated keys.
     """
     tables = TableFolder(spark, tables_dir)
     lines = provider_files.complete_lines(tables(LINES), tables(LANDED)).drop("landed_at")

@@ -7,14 +7,14 @@ guess or choke on: malformed lines, header drift, missing-value spellings,
 unparseable numbers and inferred types.
 
 Every reader is a line-parallel Spark job.  Headers (one row per file) are
-joined to the data lines; adaptive execution broadcasts them when they are
-small and falls back to a shuffle join otherwise.  Per-file statistics are
-grouped aggregates, combined on each partition before any shuffle.
+measured and sent to the data lines, which are shuffled only if the headers
+are too large for that.  Per-file statistics are grouped aggregates, combined
+on each partition before any shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecontracts.functions.columns import normalize_name_col
@@ -29,6 +29,7 @@ from tablecontracts.functions.csvtext import (
     parse_integer,
     split_fields,
 )
+from tablecontracts.functions.salting import join_per_key
 
 # The 22 provider columns, spelled and ordered as the annual file has them.
 PROVIDER_COLUMNS = (
@@ -58,6 +59,26 @@ UNCLOSED_QUOTE = "unclosed_quote"
 FIELD_COUNT = "field_count"
 
 
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of CSV files on disk: file_name (the full path), line_no, line.
+
+    Spark cuts large files into blocks.  A line's number is its place in its
+    block plus the lines of the file's earlier blocks, so numbering moves one
+    row per block and no lines.
+    """
+    # Only a line feed ends a line; a carriage return before it is dropped on parsing.
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    blocks = rows.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        F.struct("file_name", "block").alias("part"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = join_per_key(rows.withColumn("part", F.struct("file_name", "block")), blocks, "part")
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Clean every line and split well-formed ones into unquoted fields.
 
@@ -77,23 +98,24 @@ def headers(lines: DataFrame) -> DataFrame:
         "file_name",
         F.col("fields").alias("raw_names"),
         F.transform("fields", normalize_name_col).alias("names"),
-        F.size("fields").alias("n_header"),
+        F.when(F.col("fields").isNotNull(), F.size("fields")).alias("n_header"),
     ).dropDuplicates(["file_name"])
 
 
 def classified_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header and a status.
 
-    status is ``ok``, ``unclosed_quote``, ``blank`` or ``field_count``.
+    status is ``ok``, ``unclosed_quote``, ``blank`` or ``field_count``; under a
+    header that cannot be split no field count is right.
     ``heads`` may pass the header table (one row per file) with extra
     per-file columns, such as those of :func:`column_positions`.
     """
     data = split_lines(lines.where(F.col("line_no") > 1))
-    joined = data.join(headers(lines) if heads is None else heads, "file_name")
+    joined = join_per_key(data, headers(lines) if heads is None else heads, "file_name")
     n = F.size("fields")
     status = (F.when(F.col("fields").isNull(), F.lit(UNCLOSED_QUOTE))
               .when(F.col("text") == "", F.lit(BLANK))
-              .when(n != F.col("n_header"), F.lit(FIELD_COUNT))
+              .when(~n.eqNullSafe(F.col("n_header")), F.lit(FIELD_COUNT))
               .otherwise(F.lit(OK)))
     return joined.withColumn("status", status)
 
@@ -157,18 +179,14 @@ def header_cells(lines: DataFrame) -> DataFrame:
              F.col("h.raw_names").alias("raw_header"), F.col("h.names").alias("column_name"))
 
 
-def data_cells(lines: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """One row per kept data line and field: file, position, value as read.
-
-    ``kept`` may pass lines already parsed by :func:`kept_lines`.
-    """
-    kept = kept_lines(lines) if kept is None else kept
-    return kept.select(
+def data_cells(lines: DataFrame) -> DataFrame:
+    """One row per kept data line and field: file, position, value as read."""
+    return kept_lines(lines).select(
         "file_name", F.posexplode("fields").alias("p", "raw")
     ).select("file_name", (F.col("p") + 1).cast("int").alias("position"), "raw")
 
 
-def infer_column_types(lines: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header column, the type a whole-file read infers.
 
     bigint when every present value is integer text within 64 bits, else
@@ -176,7 +194,7 @@ def infer_column_types(lines: DataFrame, kept: DataFrame | None = None) -> DataF
     with no present value is string.
     """
     v = null_if_token(F.col("raw"))
-    stats = data_cells(lines, kept).groupBy("file_name", "position").agg(
+    stats = data_cells(lines).groupBy("file_name", "position").agg(
         F.count(v).alias("present_count"),
         F.count(F.when(v.isNull(), 1)).alias("missing_count"),
         F.count(F.when(v.isNotNull() & ~is_integer_text(v), 1)).alias("not_integer"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecontracts.functions.salting import join_per_key
 from tablecontracts.operators.rules import Suite
 from tablecontracts.plans.provider_files import checked_files
 from tablecontracts.streaming.ingest import BATCH_COL, new_complete_files, run_manifest_stream, write_batch
@@ -21,7 +22,7 @@ def stream_file_validation(spark: SparkSession, manifest_dir: str, manifest_sche
                            lines: DataFrame, suite: Suite, results: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = new_complete_files(batch, manifest_dir, results, batch_id)
-        file_lines = lines.join(new.select("file_name"), "file_name")
+        file_lines = join_per_key(lines, new.select("file_name"), "file_name")
         with checked_files(file_lines, suite) as checked:
             out = checked.join(new.withColumnRenamed("landed_at", "checked_file_landed_at"),
                                "file_name")

@@ -16,6 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecontracts.functions.salting import join_per_key
 from tablecontracts.sources.rawcsv import complete_files
 from tablecontracts.sources.sinks import path_exists
 
@@ -67,7 +68,7 @@ def ingest_new_files(spark: SparkSession, manifest_dir: str, manifest_schema, li
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = new_complete_files(batch, manifest_dir, store, batch_id)
-        taken = new.join(lines, "file_name").select(
+        taken = join_per_key(lines, new, "file_name").select(
             "file_name", "line_no", "line", "landed_at", F.lit(batch_id).alias(BATCH_COL))
         write_batch(taken, store)
 

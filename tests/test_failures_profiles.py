@@ -160,7 +160,7 @@ def test_profile_columns_counts(records, pdf):
         assert got[c] == miss, c
 
 
-def test_robust_outliers_find_planted_rates(spark):
+def test_robust_outliers_find_planted_rates(spark, scratch):
     from tablecontracts.operators.outliers import robust_outliers
 
     # Made-up rows: two types with steady rates and three planted outliers.
@@ -168,9 +168,12 @@ def test_robust_outliers_find_planted_rates(spark):
     rows += [(1000 + i, "B", 50.0 + (i % 5), 2.0) for i in range(300)]
     rows += [(9001, "A", 500.0, 1.0), (9002, "B", 4.0, 2.0), (9003, "A", float("nan"), 1.0),
              (9004, "A", 100.0, 0.0)]
+    # Rows without a type, and a type whose rates are all equal but one.
+    rows += [(2000 + i, None, 10.0 + (i % 7) * 0.1, 1.0) for i in range(50)] + [(9005, None, 500.0, 1.0)]
+    rows += [(3000 + i, "C", 7.0, 1.0) for i in range(50)] + [(9006, "C", 8.0, 1.0)]
     df = spark.createDataFrame(rows, "npi long, t string, pay double, n double")
-    got = sorted(r.npi for r in robust_outliers(df, "t", "pay", "n", ["npi"], 5.0).collect())
-    assert got == [9001, 9002]
+    got = sorted(r.npi for r in robust_outliers(df, "t", "pay", "n", ["npi"], scratch, 5.0).collect())
+    assert got == [9001, 9002, 9005, 9006]
 
 
 def test_rule_drift_matches_per_file_brute_force(records, suite, pdf):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecontracts.functions import salting
 from tablecontracts.functions.csvtext import NULL_TOKENS
 from tablecontracts.operators.rules import Rule, Suite, bind
 from tablecontracts.plans.provider_files import evaluate_files
@@ -71,6 +72,49 @@ def test_malformed_lines_match_python_csv(lines):
     assert got == bad
 
 
+def test_lines_are_not_shuffled_to_meet_their_headers(spark, lines):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rawcsv.scan_csv(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_headers_too_large_to_broadcast_give_the_same_rows(lines, monkeypatch):
+    want = sorted(map(repr, rawcsv.scan_csv(lines).collect()))
+    monkeypatch.setattr(salting, "BROADCAST_BYTES", 0)
+    assert sorted(map(repr, rawcsv.scan_csv(lines).collect())) == want
+
+
+def test_lines_under_a_broken_header_are_malformed(spark):
+    # Made-up file whose header never closes its quote.
+    rows = [("f.csv", 1, 'a,"b'), ("f.csv", 2, "1,2"), ("f.csv", 3, "")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert rawcsv.scan_csv(lines).count() == 0
+    got = {(r.line_no, r.reason, r.expected_fields, r.found_fields) for r in rawcsv.malformed_lines(lines).collect()}
+    assert got == {(2, "field_count", None, 2), (3, "blank", None, 0)}
+
+
+def test_files_on_disk_read_as_their_lines(spark, lines, tmp_path):
+    texts = {"f.csv": LINES, "long.csv": [HEADER] + [f"{i},{i},1.5,CITY" for i in range(500)], "empty.csv": []}
+    for name, content in texts.items():
+        (tmp_path / name).write_bytes("".join(f"{x}\n" for x in content).encode())
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        read = rawcsv.read_lines(spark, str(tmp_path))
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in read.collect()}
+        assert read.rdd.getNumPartitions() > 3
+        scanned = rawcsv.scan_csv(read).where("file_name LIKE '%/f.csv'").drop("file_name").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    # Reading drops a file's byte-order mark.
+    assert got == {(name, i + 1): x.lstrip("\ufeff") for name, content in texts.items() for i, x in enumerate(content)}
+    assert sorted(map(repr, scanned)) == sorted(map(repr, rawcsv.scan_csv(lines).drop("file_name").collect()))
+
+
 def test_typed_scan_pins_types(lines):
     rows = {r.line_no: r for r in rawcsv.scan_csv_typed(lines).collect()}
     assert rows[2].rndrng_npi == "0123456789" and rows[2].tot_benes == 12

@@ -49,6 +49,20 @@ def test_jdbc_read_on_in_process_database(spark):
     assert rows_of(got) == rows_of(df)
 
 
+def test_jdbc_read_divides_a_common_key_and_null_keys(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made-up rows: half of them share one key, a quarter have none.
+    df = spark.range(400).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 9 WHEN id % 4 = 3 THEN id END AS k", "id AS v")
+    jdbc.write_table(df, url, "T", "overwrite", props)
+    got = jdbc.read_table(spark, url, "T", "k", 8, props, then_by=["v"])
+    assert rows_of(got) == rows_of(df)
+    parts = got.groupBy(F.spark_partition_id().alias("part"), "k").count().collect()
+    assert max(r["count"] for r in parts if r.k == 9) <= 60
+    assert max(r["count"] for r in parts if r.k is None) <= 60
+
+
 def test_replace_and_append(spark, scratch):
     old = spark.createDataFrame([(1, "x")], "a int, b string")
     new = spark.createDataFrame([(2,), (2,)], "c int")
