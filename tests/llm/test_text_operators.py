@@ -3,6 +3,7 @@
 All texts, credentials and labels here are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tablecontracts.llm import (
     bpe, checksums, decontaminate, graphs, licenses, lm_score, near_duplicates, quality_model, quality_rules, secrets,
-    token_records, url_filter)
+    token_records, url_filter, word_contexts)
 from tablecontracts.llm.words import blocks, find_words, hash_of, text_of
 
 ODD = [None, "", "  ", "it's  a  b.", "a  b", "\n\n x", "x<|endoftext|>  y", "aaaaaaa aaaa", "　x y　",
@@ -210,6 +211,32 @@ def test_base_score_by_hand(spark, odd, scratch):
     assert lm_score.score_texts(odd.drop("score"), counts, model, f"{scratch}/b").count() == odd.count()
 
 
+def test_model_score_depends_on_word_order_and_repetition(spark, scratch):
+    rng = random.Random(7)
+    phrases = [prose(rng, 8) for _ in range(30)]
+    learned = [" ".join(rng.choices(phrases, k=12)) for _ in range(60)]
+    text = " ".join(phrases[:10]).split()
+    shuffled = rng.sample(text, len(text))
+    fresh = [f"new{k}" for k in range(20)]
+    repeated = fresh * 4
+    docs = spark.createDataFrame([*enumerate([*learned, " ".join(text), " ".join(shuffled), " ".join(repeated),
+                                              " ".join(rng.sample(repeated, len(repeated)))])], "doc_id long, text string")
+    is_learned = F.col("doc_id") < len(learned)
+    counts = lm_score.word_counts(docs.where(is_learned))
+    scored = lm_score.score_texts(docs, counts, lm_score.fit_language_model(counts), scratch, is_learned).collect()
+    ordered, mixed_up, repeats, mixed_repeats = (r.bits_per_byte for r in sorted(scored, key=lambda r: r.doc_id)[-4:])
+    assert ordered < 0.6 * mixed_up and repeats < 0.8 * mixed_repeats
+
+
+def test_probabilities_of_all_texts_add_up_to_one_at_most():
+    texts = [" ".join(words) for n in range(10) for words in itertools.product("ab", repeat=n)]
+    found = word_contexts.runs_of(text_of(pa.array(texts)))
+    spelled = np.full(int(found.first[-1]), np.log2(1 / 3))
+    unseen = np.zeros(len(found.distinct()[0]))
+    whole = 2 ** word_contexts.log2_of_texts(found, unseen, np.zeros(len(texts), np.int64), spelled, 0)
+    assert whole[0] == pytest.approx(1 / 3) and 0.7 < whole.sum() <= 1
+
+
 def test_native_counts_match_plain_python(odd):
     for r in quality_rules.text_counts(odd.withColumn("own", F.col("text"))).collect():
         text = r.own or ""
