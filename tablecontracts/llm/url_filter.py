@@ -1,10 +1,11 @@
-"""URL filtering by declared host rules and by token rules mined from what those decide.
-
-The urls that a declared rule decides serve as labels. FP-growth finds token
-combinations (host parts, path parts, query keys) that go with one verdict
-often enough and surely enough. Urls that no declared rule fits take the
-verdict of the surest mined rule whose tokens they all hold; an inverted index
-from tokens to rules finds it.
+"""URL filtering by declared host rules and by token rules mined from labelled urls.
+
+FP-growth finds token combinations (host parts, path parts, query keys) that go
+with one verdict often enough and surely enough. Urls that no declared rule fits
+take the verdict of the surest mined rule whose tokens they all hold; an inverted
+index from each rule's rarest token finds it. Without labels of their own, the
+urls that a declared rule decides serve as labels; what is mined then mostly
+repeats those rules on other hosts.
 """
 
 from __future__ import annotations
@@ -54,21 +55,22 @@ def _named(kind: str, values: Column) -> Column:
     return F.transform(F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(kind), v))
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_confidence: float = 0.9,
-               most_tokens: int = 3) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_count: int = 5,
+               least_confidence: float = 0.9, most_tokens: int = 3) -> DataFrame:
     """Token combinations that go with one verdict (labelled: tokens, verdict).
 
     Returns tokens (sorted), verdict, confidence and support (the share of all
     labelled rows). A rule is left out where one with fewer of its tokens has
-    the same verdict and is as sure. How many rules there can be depends on
-    `least_support`, not on the number of rows. Without rows there are none.
+    the same verdict and is as sure. A rule needs `least_count` rows, however many
+    there are in all, so that rare hosts count too; among few rows the share
+    `least_support` is enough. Without rows there are none.
     """
     spark = labelled.sparkSession
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     total = baskets.count()
     if not total:
         return spark.createDataFrame([], "tokens array<string>, verdict string, confidence double, support double")
-    sets = FPGrowth(itemsCol="items", minSupport=least_support).fit(baskets).freqItemsets
+    sets = FPGrowth(itemsCol="items", minSupport=min(least_support, (least_count - 0.5) / total)).fit(baskets).freqItemsets
     split = sets.where(F.size("items") <= most_tokens + 1).select(
         F.array_sort(F.filter("items", lambda i: ~i.startswith("verdict:"))).alias("tokens"),
         F.get(F.filter("items", lambda i: i.startswith("verdict:")), F.lit(0)).alias("verdict"), "freq")
@@ -77,29 +79,41 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_confiden
         "tokens", F.substring_index("verdict", ":", -1).alias("verdict"),
         (F.col("freq") / F.col("all")).alias("confidence"), (F.col("freq") / F.lit(total)).alias("support"),
     ).where(F.col("confidence") >= least_confidence)
-    wider = rules.alias("wider")
-    return rules.alias("rule").join(wider, F.expr("""
-        rule.verdict = wider.verdict and wider.confidence >= rule.confidence
-        and size(wider.tokens) < size(rule.tokens) and size(array_except(wider.tokens, rule.tokens)) = 0"""), "left_anti")
+    # Each rule is compared with those of all its proper parts, which are few.
+    parts = rules.select("tokens", "verdict", "confidence", F.explode(_parts(F.col("tokens"), most_tokens)).alias("part"))
+    wider = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("surer"))
+    repeated = parts.join(wider, ["part", "verdict"]).where("surer >= confidence").select("tokens", "verdict").distinct()
+    return rules.join(repeated, ["tokens", "verdict"], "left_anti")
+
+
+def _parts(tokens: Column, most: int) -> Column:
+    """All sorted combinations of fewer tokens than there are, for sorted tokens (`most` at most)."""
+    return F.filter(F.transform(F.sequence(F.lit(1), F.lit(2 ** most - 1)), lambda mask: F.filter(
+        tokens, lambda _, k: F.pmod(F.floor(mask / F.pow(F.lit(2), k)), F.lit(2)) == 1)),
+        lambda part: (F.size(part) > 0) & (F.size(part) < F.size(tokens)))
 
 
 def matched_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The verdict of the surest rule whose tokens a url (column url) all holds; urls without one are left out."""
-    numbered = rules.withColumn("rule", F.array_join("tokens", " "))
-    index = numbered.select("rule", "verdict", "confidence", "support", F.size("tokens").alias("size"),
-                            F.explode("tokens").alias("token"))
-    held = urls.select("url", F.explode(url_tokens(F.col("url"))).alias("token")).join(index, "token")
-    whole = held.groupBy("url", "rule", "verdict", "confidence", "support", "size").count().where("count = size")
+    held = urls.select("url", url_tokens(F.col("url")).alias("held")).select("url", "held", F.explode("held").alias("token"))
+    often = held.groupBy("token").agg(F.count("*").alias("n"))
+    index = (rules.select("*", F.explode("tokens").alias("token")).join(often, "token", "left")
+             .groupBy("tokens", "verdict", "confidence", "support")
+             .agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token")))
+    whole = held.join(index, "token").where(F.size(F.array_except("tokens", "held")) == 0)
     return whole.groupBy("url").agg(
-        F.max_by("verdict", F.struct("confidence", "support", "rule")).alias("verdict"))
+        F.max_by("verdict", F.struct("confidence", "support", F.array_join("tokens", " "))).alias("verdict"))
 
 
-def judge_urls(pages: DataFrame, work: str, rules: dict[str, str] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, work: str, rules: dict[str, str] = RULES,
+               labels: DataFrame | None = None) -> DataFrame:
     """Every row of `pages` (page_id, url) with host, path, rule and verdict (allow or block).
 
     Declared rules come first, mined ones next; urls that neither fits are
     allowed. Null urls, and those without ://, have an empty host and path and
-    are allowed. `work` is a folder for the mined rules and the verdicts of
+    are allowed. Rules are mined from `labels` (url, verdict) that were given
+    independently of the declared rules; without them, from what the declared
+    rules decide. `work` is a folder for the mined rules and the verdicts of
     distinct urls.
     """
     spark = pages.sparkSession
@@ -109,8 +123,10 @@ def judge_urls(pages: DataFrame, work: str, rules: dict[str, str] = RULES) -> Da
     declared = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
     judged = judged.withColumn("declared", F.when(F.col("rule").isNotNull(), declared[F.col("rule")]))
     distinct = judged.where("url is not null").select("url", "declared").distinct()
-    labelled = distinct.where("declared is not null").select(url_tokens(url).alias("tokens"), F.col("declared").alias("verdict"))
-    mine_rules(labelled).write.parquet(f"{work}/rules")
+    if labels is None:
+        labels = distinct.where("declared is not null").select("url", F.col("declared").alias("verdict"))
+    labelled = labels.where("url is not null and verdict is not null").select("url", "verdict").distinct()
+    mine_rules(labelled.select(url_tokens(url).alias("tokens"), "verdict")).write.parquet(f"{work}/rules")
     matched_verdicts(distinct.where("declared is null"), spark.read.parquet(f"{work}/rules")).write.parquet(f"{work}/verdicts")
     mined = spark.read.parquet(f"{work}/verdicts").select("url", F.col("verdict").alias("mined"))
     return judged.join(mined, "url", "left").select(

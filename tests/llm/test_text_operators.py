@@ -198,6 +198,16 @@ def test_url_rules(spark, scratch):
     assert got[7][2:] == (None, "block")
 
 
+def test_url_rules_from_labels_of_their_own(spark, scratch):
+    labels = [(f"http://site{k}.info/{('en', 'de')[k % 2]}/{k}", "allow") for k in range(2000)]
+    labels += [(f"http://free-bets.site{k}.info/en/{k}", "block") for k in range(6)]
+    pages = spark.createDataFrame([(1, "http://free-bets.new.org/en/7"), (2, "http://new.info/de/7"), (3, "http://a.net/x")],
+                                  "page_id long, url string")
+    labels = spark.createDataFrame(labels, "url string, verdict string")
+    got = {r.page_id: (r.verdict, r.by_mined_rule) for r in url_filter.judge_urls(pages, scratch, labels=labels).collect()}
+    assert got == {1: ("block", True), 2: ("allow", True), 3: ("block", False)}
+
+
 def test_base_score_by_hand(spark, odd, scratch):
     docs = spark.createDataFrame([(1, "a b A"), (2, "b new"), (3, None)], "doc_id long, text string")
     counts = lm_score.word_counts(docs.where("doc_id = 1"))
