@@ -1,12 +1,10 @@
 """Licence notices in texts: named phrases, and blocks that contain a notice's words.
 
-Every text is cut into blocks of words that overlap by half. A block matches a
-notice where it holds at least a given share of the notice's distinct words, in
-any order and with others between. The join is exact. The notices' words are
-ordered by how many documents hold them, rarest first, so a matching block must
-hold one of the first few; only blocks that do are looked at. A match can still
-reach the share only if the words after its first common one suffice, and if
-the block is long enough.
+A block is any run of words of a given length, twice the notice's own or more. It
+matches a notice where it holds at least a given share of the notice's distinct
+words, in any order and with others between. The join is exact. The notices'
+words are ordered by how many documents hold them, rarest first, so a matching
+block must hold one of the first few; only blocks around those are looked at.
 """
 
 from __future__ import annotations
@@ -42,17 +40,20 @@ NOTICES = {
                   "provided that the following conditions are met",
     "cc-notice": "this work is licensed under a creative commons attribution 4 0 international license",
 }
+#: Length of a block for notices of up to half as many words.
 BLOCK_WORDS = 64
 _FOUND = ("doc_id {kind}, n_words long, places array<long>, phrase_labels array<string>, "
           "notice_labels array<string>, containment double")
 
 
 class Notice(NamedTuple):
-    """A notice's distinct words as places in the shared list of rare-first words, ascending."""
+    """Which of the shared words a notice has, and which of them are its rarest; the last entry stands for all others."""
 
     label: str
     words: np.ndarray
+    rare: np.ndarray
     least: int
+    block: int
 
 
 def _order(docs: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -72,20 +73,34 @@ def _order(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     return words[np.lexsort((words, totals))]
 
 
-def _contained(codes: np.ndarray, size: int, notices: list[Notice]) -> dict[str, float]:
-    """Notices that a block of `size` words contains well enough, with the share held; codes: its known words."""
-    found = {}
-    codes = np.unique(codes)
-    for notice in notices:
-        if size < notice.least:
-            continue
-        first = np.searchsorted(notice.words, codes[np.isin(codes, notice.words)][:1])
-        if not len(first) or len(notice.words) - first[0] < notice.least:
-            continue
-        held = len(np.intersect1d(codes, notice.words, assume_unique=True))
-        if held >= notice.least:
-            found[notice.label] = held / len(notice.words)
-    return found
+def _most_held(places: list[int], codes: list[int], size: int) -> int:
+    """The most distinct codes that any block of `size` words holds; places ascend."""
+    held: dict[int, int] = {}
+    best = start = 0
+    for place, code in zip(places, codes, strict=True):
+        held[code] = place
+        while places[start] <= place - size:
+            if held.get(codes[start]) == places[start]:
+                del held[codes[start]]
+            start += 1
+        best = max(best, len(held))
+    return best
+
+
+def _noticed(code: np.ndarray, first: np.ndarray, notice: Notice) -> Iterator[tuple[int, float]]:
+    """Rows with a block that contains the notice well enough, and the share held; code: each word's place or -1."""
+    hits = np.flatnonzero(notice.words[code])
+    seeds = hits[notice.rare[code[hits]]]
+    rows = np.searchsorted(first, seeds, "right") - 1
+    begins = np.searchsorted(hits, np.maximum(seeds - notice.block + 1, first[rows]))
+    ends = np.searchsorted(hits, np.minimum(seeds + notice.block, first[rows + 1]))
+    enough = ends - begins >= notice.least
+    for row, a, b in zip(rows[enough].tolist(), begins[enough].tolist(), ends[enough].tolist(), strict=True):
+        codes = code[hits[a:b]].tolist()
+        if len(set(codes)) >= notice.least:
+            held = _most_held(hits[a:b].tolist(), codes, notice.block)
+            if held >= notice.least:
+                yield row, held / np.count_nonzero(notice.words)
 
 
 def _phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
@@ -115,10 +130,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     listed = []
     for label, words in split.items():
         least = math.ceil(threshold * len(words) - 1e-9)
-        listed.append(Notice(label, np.sort(codes[np.searchsorted(known, words)]), least))
-    rare = np.zeros(len(known), bool)
-    for notice in listed:
-        rare[notice.words[:len(notice.words) - notice.least + 1]] = True
+        places = np.sort(codes[np.searchsorted(known, words)])
+        held, rare = np.zeros((2, len(known) + 1), bool)
+        held[places] = rare[places[:len(places) - least + 1]] = True
+        listed.append(Notice(label, held, rare, least, max(BLOCK_WORDS, 2 * len(notices[label].split()))))
     hashed = [(np.array([hash_of(w) for w in phrase.split()]), label) for phrase, label in phrases.items()]
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +149,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                     named[row].add(label)
             at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
             code = np.where(known[at] == words.hashes, codes[at], -1)
-            seeds = np.flatnonzero((code >= 0) & rare[code])
-            rows = np.searchsorted(words.first, seeds, "right") - 1
-            half = BLOCK_WORDS // 2
-            step = (seeds - words.first[rows]) // half
-            # A word lies in the block that starts at its half and in the one before.
-            for row, k in np.unique(np.concatenate([np.stack([rows, step]), np.stack([rows, np.maximum(step - 1, 0)])], 1), axis=1).T.tolist():
-                start = int(words.first[row]) + k * half
-                own = code[start:min(start + BLOCK_WORDS, int(words.first[row + 1]))]
-                for label, share in _contained(own[own >= 0], len(own), listed).items():
-                    noticed[row].add(label)
+            for notice in listed:
+                for row, share in _noticed(code, words.first, notice):
+                    noticed[row].add(notice.label)
                     best[row] = max(best[row], share)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_words": np.diff(words.first).astype(np.int64),

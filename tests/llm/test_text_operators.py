@@ -185,6 +185,17 @@ def test_licences_by_phrase_and_by_notice(spark, odd, empty):
     assert licenses.find_licenses(odd).count() == odd.count() and licenses.find_licenses(empty).count() == 0
 
 
+def test_notices_are_found_wherever_they_start(spark):
+    notice = licenses.NOTICES["mit-notice"].split()
+    stretched = " ".join(f"{word} between" for word in notice)
+    long = " ".join(f"term{k}" for k in range(150))
+    docs = spark.createDataFrame([*((k, "other " * k + stretched) for k in range(64)), (64, f"so {long} it is")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.find_licenses(docs, notices={"mit": " ".join(notice), "long": long}).collect()}
+    assert all(found[k].notice_labels == ["mit"] and found[k].containment == 1.0 for k in range(64))
+    assert found[64].notice_labels == ["long"] and found[64].containment == 1.0
+
+
 def test_url_rules(spark, scratch):
     urls = ["http://a.example.net/en/1", "http://A.example.NET/de/1", "http://example.com/de/x?y", "http://x.org/fr/",
             "http://net", "no url", None, "http://new.io/de/3"] * 5
