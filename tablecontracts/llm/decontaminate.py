@@ -4,7 +4,8 @@ A document and an item are compared where they share a run of words. Their
 longest common run is marked in both, then the longest among what is left, and
 so on down to the shortest run that counts. The marked tiles may stand in any
 order, so a passage whose parts were moved around is still found. An item leaks
-where tiles cover enough of its words.
+where tiles cover enough of its words. An item shorter than the shortest run that
+counts leaks where a document holds it word for word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontracts.llm.words import blocks, find_words, runs, text_of
+from tablecontracts.llm.words import Words, blocks, find_words, runs, text_of
 from tablecontracts.sources.tables import TableFolder
 
 LEAST_RUN = 5
@@ -25,7 +26,7 @@ _BITS = 20
 
 
 class ItemIndex:
-    """Benchmark items as word hashes, and the places of every run of `LEAST_RUN` words."""
+    """Benchmark items as word hashes, and the places of every run of `LEAST_RUN` words; shorter items as one run each."""
 
     def __init__(self, items: pa.Table):
         words = find_words(text_of(items["text"]))
@@ -40,6 +41,27 @@ class ItemIndex:
         self.keys, self.rows, self.places = keys[order], rows[order], places[order]
         self.marks = np.zeros(1 << _BITS, bool)
         self.marks[self.keys >> np.uint64(64 - _BITS)] = True
+        #: By number of words: the hashes of the short items in order, and their rows.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(1, LEAST_RUN):
+            own = np.flatnonzero(self.sizes == size)
+            if len(own):
+                keys = runs(words.hashes, size)[words.first[own]]
+                order = np.argsort(keys, kind="stable")
+                self.short[size] = keys[order], own[order]
+
+    def _short_leaks(self, words: Words) -> set[tuple[int, int]]:
+        """Row and item, for each short item that a text holds whole."""
+        found = set()
+        for size, (known, items) in self.short.items():
+            keys = runs(words.hashes, size)
+            first, last = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
+            at = np.flatnonzero(last > first)
+            rows = np.searchsorted(words.first, at, "right") - 1
+            inside = at + size <= words.first[rows + 1]
+            for row, a, b in np.unique(np.stack([rows, first[at], last[at]])[:, inside], axis=1).T.tolist():
+                found.update((row, item) for item in items[a:b].tolist())
+        return found
 
     def leaks(self, texts: pa.Array, threshold: float) -> list[tuple[int, int, float, int]]:
         """Row, item, covered share and number of tiles, for each item that a text holds."""
@@ -58,7 +80,7 @@ class ItemIndex:
         # By document and item, then along diagonals, where neighbouring seeds form one run.
         seeds = seeds[:, np.lexsort((seeds[3], seeds[2] - seeds[3], seeds[1], seeds[0]))]
         cuts = np.flatnonzero(np.any(seeds[:2, 1:] != seeds[:2, :-1], axis=0)) + 1
-        found = []
+        found = [(row, item, 1.0, 1) for row, item in sorted(self._short_leaks(words))]
         for own in np.split(seeds, cuts, axis=1) if seeds.shape[1] else ():
             item = int(own[1, 0])
             size = int(self.sizes[item])
@@ -120,7 +142,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, block_
 
     An item (columns item_id, text) is held where tiles of five or more words
     cover `threshold` of its words; words stand between white space and A-Z
-    count as a-z. Null texts, and items of under five words, match nothing.
+    count as a-z. Items of under five words are held where all their words stand
+    together. Null texts and items without words match nothing.
     Repeated rows give repeated results. However large the benchmark is, its
     items go to the executors in blocks of about `block_bytes`, and every
     document is compared with every block.

@@ -171,6 +171,16 @@ def test_moved_benchmark_passages_are_found(spark, odd, empty):
     assert decontaminate.find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "it is Two plus two , two plus two"), (2, "two plus"), (3, "two"), (4, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two plus two"), (8, "TWO PLUS TWO"), (9, ""), (10, "plus two two plus")],
+                                  "item_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.find_leaks(docs, items).collect())
+    assert found == [(1, 7, 1.0, 1), (1, 8, 1.0, 1)]
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == {2, 3, 4}
+
+
 def test_licences_by_phrase_and_by_notice(spark, odd, empty):
     rng = random.Random(6)
     notice = licenses.NOTICES["mit-notice"].split()
