@@ -81,7 +81,7 @@ def frequent_bits(texts: DataFrame) -> np.ndarray:
 
 
 def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys >> np.uint64(64 - BITS)
+    slots = keys >> np.uint64(65 - (64 * len(bits)).bit_length())
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
