@@ -5,10 +5,10 @@ columns of their own, padded where a piece of text ends. A ROLLUP over these
 columns then sums the windows by ever shorter beginnings, which gives the counts
 of all shorter phrases at once.
 
-A first pass finds the words and pairs of words that are frequent enough to be
-part of a collocation. Windows end before any other pair, so that few distinct
-ones remain. The found pairs are a bitmap of bounded size; where several share a
-bit, some windows are longer than they have to be, and no count changes.
+A first pass finds which phrases are frequent enough to be ranked. Windows are
+padded from where they would be rare, so that few distinct ones remain. The
+frequent phrases are a bitmap of bounded size; where several share a bit, some
+windows are longer than they have to be, and no count changes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecontracts.llm.frequent import frequent_bits, is_set
 from tablecontracts.llm.pieces import gathered
 from tablecontracts.llm.words import LOWER, Text, Words, blocks, find_words, mixed, span_hashes, text_of
 from tablecontracts.sources.tables import TableFolder, new_work_dir
@@ -30,9 +31,7 @@ LEAST_COUNT = 10
 #: Share of a phrase's places, in percent, that a longer phrase must cover to replace it.
 COVERED = 50
 BEST = 2000
-#: The bitmap of frequent words and pairs has 2 ** 28 bits: 32 MB.
-BITS = 28
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 #: Blanks stand between words (class 0), signs between pieces of text (class 2).
@@ -56,54 +55,39 @@ def _words_of(batch: pa.RecordBatch) -> tuple[Text, Words, np.ndarray, np.ndarra
     return text, found._replace(hashes=keys), is_word, followed, langs
 
 
-def _pairs(keys: np.ndarray) -> np.ndarray:
-    """The key of each word with the next; the last one's has no meaning."""
-    return mixed(keys * _STEP + np.roll(keys, -1))
+def _phrases(keys: np.ndarray, is_word: np.ndarray, followed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, of two and so on: the key of the one that starts at each word, and whether there is one."""
+    phrase, there, end = keys, is_word, np.arange(len(keys))
+    for k in range(LONGEST):
+        yield phrase, there
+        # The last words of a block start no longer phrase: nothing follows the very last one.
+        there = there & followed[end]
+        end = np.minimum(end + 1, len(keys) - 1)
+        phrase = mixed(phrase * _STEP + keys[end])
 
 
-def frequent_bits(texts: DataFrame) -> np.ndarray:
-    """A bitmap in which the keys of all words and pairs with LEAST_COUNT places or more are set."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, most=_BLOCK_BYTES):
-            _, found, is_word, followed, _ = _words_of(batch)
-            keys, n = np.unique(np.concatenate([found.hashes[is_word], _pairs(found.hashes)[followed]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    frequent = (texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= LEAST_COUNT))
-    slots = frequent.select(F.shiftrightunsigned("key", 64 - BITS).alias("slot"))
-    words = (slots.groupBy(F.shiftright("slot", 6).alias("at"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow())
-    bits = np.zeros(1 << BITS - 6, np.int64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return bits.view(np.uint64)
-
-
-def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys >> np.uint64(65 - (64 * len(bits)).bit_length())
-    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _keys_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The keys of all phrases of a block."""
+    _, found, is_word, followed, _ = _words_of(batch)
+    return np.concatenate([keys[there] for keys, there in _phrases(found.hashes, is_word, followed)])
 
 
 def window_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """How often each longest window of frequent words and pairs occurs: lang, w1, w2, w3, n.
+    """How often each longest frequent window occurs: lang, w1, w2, w3, n.
 
     Missing words are empty. Every word starts one window, also one that is not
     frequent itself: its window is empty.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
-    names = [f"w{k + 1}" for k in range(LONGEST)]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, most=_BLOCK_BYTES):
             text, found, is_word, followed, langs = _words_of(batch)
-            lead = np.zeros((LONGEST, len(is_word)), np.uint64)
-            inside = is_word & _is_set(shared.value, found.hashes)
-            goes_on = followed & _is_set(shared.value, _pairs(found.hashes))
-            for k in range(LONGEST):
+            lead, inside = np.zeros((LONGEST, len(is_word)), np.uint64), is_word
+            for k, (phrase, there) in enumerate(_phrases(found.hashes, is_word, followed)):
+                inside = inside & there & is_set(shared.value, phrase)
                 here = np.flatnonzero(inside)
                 lead[k, here] = found.hashes[here + k]
-                inside[here] = goes_on[here + k]
             row_lang = langs.indices.to_numpy()[found.rows()].astype(np.uint64)
             key = row_lang
             for column in lead:
@@ -120,10 +104,15 @@ def window_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 columns.append(pa.Array.from_buffers(pa.large_string(), len(one), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
                                .cast(pa.string()))
             lang = langs.dictionary.take(pa.array(row_lang[at[one]].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([lang, *columns, pa.array(n)], ["lang", *names, "n"])
+            # One text for each window: a row with fewer columns takes half the room in the shuffle, more so among its like.
+            windows = pc.binary_join_element_wise(*columns, lang, "\t")
+            order = pc.sort_indices(windows)
+            yield pa.RecordBatch.from_arrays([windows.take(order), pa.array(n).take(order)], ["window", "n"])
 
-    counted = texts.mapInArrow(count, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
-    return counted.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "window string, n long").groupBy("window").agg(F.sum("n").alias("n"))
+    # No word holds a tab.
+    parts = F.split("window", "\t", LONGEST + 1)
+    return counted.select(parts[LONGEST].alias("lang"), *(parts[k].alias(f"w{k + 1}") for k in range(LONGEST)), "n")
 
 
 def collocations(docs: DataFrame, work: str) -> DataFrame:
@@ -148,32 +137,39 @@ def collocations(docs: DataFrame, work: str) -> DataFrame:
 
     names = [f"w{k + 1}" for k in range(LONGEST)]
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    windows = kept(window_counts(texts, frequent_bits(texts)), "windows")
+    bits, = frequent_bits(texts, _keys_of, [LEAST_COUNT], _BLOCK_BYTES)
+    windows = kept(window_counts(texts, bits), "windows")
     sums = windows.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # Of `size` words, where the last one is not just padding.
     size = F.lit(LONGEST) - F.bit_count("level").cast("int")
     last = F.element_at(F.array(F.lit("-"), *names), size + 1)
     counts = kept(sums.where(F.col("level") < 1 << LONGEST).withColumn("size", size).where(last != "")
-                  .select("lang", "size", F.slice(F.array(*names), 1, size).alias("words"), "f")
+                  .select("lang", "size", F.array_join(F.slice(F.array(*names), 1, size), " ").alias("phrase"), "f")
                   .where((F.col("size") == 0) | (F.col("f") >= LEAST_COUNT)), "counts")
     phrases = counts.where("size > 1").withColumnRenamed("f", "a")
 
-    parts = phrases.select("lang", "words", "a", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
-    parts = parts.withColumns({"first": F.slice("words", 1, F.col("k")), "rest": F.slice("words", F.col("k") + 1, F.col("size") - F.col("k"))})
-    left = counts.select("lang", F.col("words").alias("first"), F.col("f").alias("l"))
-    right = counts.select("lang", F.col("words").alias("rest"), F.col("f").alias("r"))
+    # The first k words, and those after them.
+    parts = (phrases.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
+             .withColumn("first", F.expr("substring_index(phrase, ' ', k)"))
+             .select("lang", "a", "k", "first", F.expr("substring(phrase, length(first) + 2)").alias("rest")))
+    short = counts.where((F.col("size") > 0) & (F.col("size") < LONGEST))
+    left = short.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
+    right = short.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r"))
     exact = {c: f"cast({c} as decimal(19, 0))" for c in "alr"}
     score = F.expr(f"({exact['a']} * {exact['a']} * 1000000) div ({exact['l']} * {exact['r']})")
-    weakest = (parts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).groupBy("lang", "words", "a")
+    weakest = (parts.join(left, ["lang", "first"]).join(right, ["lang", "rest"])
+               .groupBy("lang", F.concat_ws(" ", "first", "rest").alias("phrase"), "a")
                .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
 
-    shorter = F.explode(F.expr("flatten(transform(sequence(2, size - 1), n -> transform(sequence(1, size - n + 1), i -> slice(words, i, n))))"))
-    longer = (phrases.where("size > 2").select("lang", shorter.alias("words"), F.col("a").alias("within"))
-              .groupBy("lang", "words").agg(F.max("within").alias("within")))
+    words = F.split("phrase", " ").alias("words")
+    within = F.explode(F.expr("flatten(transform(sequence(2, size - 1), n -> transform(sequence(1, size - n + 1), "
+                              "i -> array_join(slice(words, i, n), ' '))))"))
+    longer = (phrases.where("size > 2").select("lang", "size", "a", words).select("lang", within.alias("phrase"), "a")
+              .groupBy("lang", "phrase").agg(F.max("a").alias("within")))
     totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (weakest.join(longer, ["lang", "words"], "left").where(f"within is null or 100 * within < {COVERED} * a")
-            .select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
+    return (weakest.join(longer, ["lang", "phrase"], "left").where(f"within is null or 100 * within < {COVERED} * a")
+            .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
             .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= BEST)
             .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tablecontracts.llm import collocations as C
+from tablecontracts.llm import frequent
 
 SCHEMA = "doc_id long, text string, lang string, n string, phrase int"
 
@@ -36,7 +37,7 @@ def counted(docs, best=2000):
 @pytest.mark.parametrize("bits", [28, 8])
 def test_ranking_matches_plain_python(spark, scratch, monkeypatch, bits):
     # With few bits nearly every pair counts as frequent; results stay the same.
-    monkeypatch.setattr(C, "BITS", bits)
+    monkeypatch.setattr(frequent, "BITS", bits)
     rng = random.Random(1)
     vocabulary = [*(f"w{k}" for k in range(40)), "É", "Éa", "THE", "the", "a b c", "x\x0by", "once, more", "new york city"]
     docs = [(" ".join(rng.choices(vocabulary, k=rng.randrange(60))) + rng.choice(["", ".", "\n w1"]), rng.choice(["en", "de", None, ""]))
