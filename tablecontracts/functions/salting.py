@@ -27,6 +27,11 @@ def for_each_salt(keys: DataFrame, name: str) -> DataFrame:
     return keys.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every executor; it is measured."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """The rows with the columns that ``per_key``, one row for each key, holds for them.
 
@@ -34,7 +39,6 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     BROADCAST_BYTES it goes to the rows, which then need no shuffle; beyond
     that both sides are shuffled by key and salt.
     """
-    size = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if is_small(per_key):
         return rows.join(F.broadcast(per_key), key)
     return with_salt(rows).join(for_each_salt(per_key, SALT), [key, SALT]).drop(SALT)

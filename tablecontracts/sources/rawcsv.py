@@ -14,10 +14,10 @@ on each partition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecontracts.functions.columns import normalize_name_col
+from tablecontracts.functions.columns import normalize_name, normalize_name_col
 from tablecontracts.functions.csvtext import (
     NULL_TOKENS,
     clean_line,
@@ -129,6 +129,16 @@ def _position_col(name: str) -> str:
     return f"__field_of_{name}"
 
 
+def field_of(name: str) -> Column:
+    """A line's text in a column whose position its file's header gave (see :func:`column_positions`)."""
+    return F.get(F.col("fields"), F.col(_position_col(name)))
+
+
+def field_of_is_missing(name: str) -> Column:
+    """Whether a line's file has no such column."""
+    return F.col(_position_col(name)) < 0
+
+
 def column_positions(lines: DataFrame, columns: tuple[str, ...] = SCAN_COLUMNS) -> DataFrame:
     """:func:`headers` plus, per file, the 0-based field index of each column.
 
@@ -147,7 +157,7 @@ def scan_csv(lines: DataFrame) -> DataFrame:
     between files; a column a file lacks is null.
     """
     kept = kept_lines(lines, column_positions(lines))
-    cols = [null_if_token(F.get(F.col("fields"), F.col(_position_col(c)))).alias(c)
+    cols = [null_if_token(field_of(c)).alias(c)
             for c in SCAN_COLUMNS]
     return kept.select("file_name", "line_no", *cols)
 
@@ -232,7 +242,7 @@ def schema_drift(lines: DataFrame, expected: tuple[str, ...] = PROVIDER_COLUMNS)
              .select("file_name", "column_name", F.col("h.position").alias("file_position"),
                      F.col("h.raw_header").alias("raw_header")))
     wanted = F.array(*[
-        F.struct(F.lit(c.strip().lower().replace(" ", "_")).alias("column_name"),
+        F.struct(F.lit(normalize_name(c)).alias("column_name"),
                  F.lit(i + 1).alias("expected_position"), F.lit(c).alias("expected_name"))
         for i, c in enumerate(expected)])
     exp = (headers(lines).select("file_name", F.inline(wanted)))
