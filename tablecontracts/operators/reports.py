@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecontracts.functions.columns import col, normalize_name
 from tablecontracts.operators.rules import (
@@ -21,7 +22,7 @@ from tablecontracts.operators.rules import (
     UNIQUE,
     Suite,
 )
-from tablecontracts.operators.validate import evaluate, with_breaks
+from tablecontracts.operators.validate import RESULT_SCHEMA, evaluate, with_breaks
 from tablecontracts.operators.failures import row_level
 
 
@@ -104,6 +105,39 @@ def record_runs(results: DataFrame, history_path: str) -> None:
      .partitionBy("run_file").parquet(history_path))
 
 
+HISTORY_SCHEMA = T.StructType([T.StructField("run_at", T.TimestampType()), *RESULT_SCHEMA.fields,
+                               T.StructField("run_file", T.StringType())])
+
+
+def recorded_runs(spark: SparkSession, history_path: str) -> DataFrame:
+    """The results of every run that :func:`record_runs` has stored there."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+
+
+def incidents(history: DataFrame) -> DataFrame:
+    """Each longest series of consecutive runs in which a rule failed, one row per rule and series.
+
+    Runs are in order of their time, then their file.  ``closed_file`` is the
+    run that ended the series, null while the rule still fails.  A rule's runs
+    are put in order in one task: one small row for each run.
+    """
+    in_order = Window.partitionBy("rule_pos").orderBy("run_at", "run_file")
+    failed = F.col("success") == F.lit(False)
+    runs = history.select(
+        "rule_pos", "run_file", "run_at", "unexpected_count", failed.alias("failed"),
+        F.lead("run_file").over(in_order).alias("next_file"),
+        # Runs without a failure so far: the same throughout a series.
+        F.count(F.when(~F.coalesce(failed, F.lit(False)), 1)).over(in_order).alias("series"))
+    last = F.max_by(F.struct("run_file", "next_file"), F.struct("run_at", "run_file"))
+    first = F.min(F.struct("run_at", "run_file"))
+    found = runs.where("failed").groupBy("rule_pos", "series").agg(
+        first.alias("first"), last.alias("last"), F.count(F.lit(1)).alias("runs_failed"),
+        F.max("unexpected_count").alias("peak_unexpected"))
+    return found.select("rule_pos", F.col("first.run_file").alias("opened_file"), F.col("first.run_at").alias("opened_at"),
+                        F.col("last.run_file").alias("last_file"), "runs_failed", "peak_unexpected",
+                        F.col("last.next_file").alias("closed_file"))
+
+
 def latest_results(history: DataFrame) -> DataFrame:
     """Per rule: the result of the latest run, and how many runs it failed."""
     latest = F.max_by(F.struct("run_file", "run_at", "success", "unexpected_count", "error"),

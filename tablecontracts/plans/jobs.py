@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontracts.operators import duplicates, failures, outliers, profiles, reports
+from tablecontracts.operators import duplicates, failures, outliers, profiles, reports, versions
 from tablecontracts.operators.rules import (
     BETWEEN,
     COLUMN_EXISTS,
@@ -44,6 +44,8 @@ FILE_SUITE = "provider_file"
 TABLE_SUITE = "provider_table"
 
 NPI = "Rndrng_NPI"
+# The NPI of rows that name no provider.
+NOBODY = 9999999999
 STATE = "Rndrng_Prvdr_State_Abrvtn"
 PROVIDER_TYPE = "Rndrng_Prvdr_Type"
 PAYMENT = "Tot_Mdcr_Pymt_Amt"
@@ -214,13 +216,33 @@ def source_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.source_parity(evaluate(tables(RECORDS), suite), evaluate(tables(LOADED), suite))
 
 
-def result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record one run per source file, then the latest result per rule."""
+def _recorded(spark: SparkSession, tables_dir: str, state: str | None) -> tuple[DataFrame, DataFrame]:
+    """Judge each source file as a run, add the results to the history, and return both."""
     tables = TableFolder(spark, tables_dir)
     runs = reports.per_run_results(tables(RECORDS), _file_suite(tables), SRC_FILE, LANDED_AT)
-    path = new_work_dir(spark, "result_history")
+    path = f"{state or new_work_dir(spark, 'rule_results')}/rule_results"
     reports.record_runs(runs, path)
-    return reports.latest_results(spark.read.parquet(path))
+    history = reports.recorded_runs(spark, path)
+    return history.join(tables(RECORDS).select(F.col(SRC_FILE).alias("run_file")).distinct(), "run_file", "left_semi"), history
+
+
+def record_rule_results(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The file suite's results for each source file, kept for later runs.
+
+    ``state`` is the folder in which separate runs keep their history; without
+    it the history starts anew.  Running a file again replaces its results.
+    """
+    return _recorded(spark, tables_dir, state)[0]
+
+
+def result_history(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Record one run per source file, then the latest result per rule over all runs kept in ``state``."""
+    return reports.latest_results(_recorded(spark, tables_dir, state)[1])
+
+
+def rule_incidents(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Record one run per source file, then each period in which a rule kept failing over all runs kept in ``state``."""
+    return reports.incidents(_recorded(spark, tables_dir, state)[1])
 
 
 def quality_trend_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,6 +394,15 @@ def latest_record_per_npi(spark: SparkSession, tables_dir: str, buckets: int | N
     return sinks.write_key_clustered(cur, name, NPI, buckets, path)
 
 
+def provider_history(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """Every version of each provider's data and when it held, written as a table bucketed by NPI."""
+    records = TableFolder(spark, tables_dir)(RECORDS)
+    columns = [c for c in records.columns if c not in (SRC_FILE, LANDED_AT)]
+    found = versions.versions(records, NPI, columns, SRC_FILE, LANDED_AT, NOBODY)
+    path = new_work_dir(spark, "provider_history")
+    return sinks.write_key_clustered(found, f"provider_history_{uuid.uuid4().hex[:10]}", NPI, buckets, path)
+
+
 def resend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.resend_changes(TableFolder(spark, tables_dir)(RECORDS), NPI, PAYMENT,
                                      SRC_FILE, LANDED_AT)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["provider_records", "provider_loaded", "provider_lines", "landed_files", "rule_catalog",
+TABLES = ["provider_records", "provider_loaded", "provider_lines", "landed_files", "rule_catalog", "zip_prefix_states",
           "customer", "orders", "events"]
 
 

@@ -18,10 +18,10 @@ def rows_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_decision_list_predicates_cover_each_row_once(spark):
+def test_interval_predicates_cover_each_row_once(spark):
     keys = ["0123", "123", "A", None, "", "zz", "123", " 1"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    preds = jdbc.decision_list_predicates("k", ["1", "5", "B"])
+    preds = jdbc.interval_predicates("k", ["1", "5", "B"])
     hits = [df.where(p.replace('"k"', "k")).count() for p in preds]
     assert sum(hits) == len(keys)
     for k in keys:
