@@ -7,8 +7,8 @@
 4. The loaded table is checked with the table suite.
 5. Rule results and their quality report are written for browsing.
 
-Returns one row per step; the run fails (see :func:`raise_on_failure`)
-when any rule failed, after everything is written.
+Returns one row per step.  `python -m tablecontracts.run provider_run` ends with
+exit status 1 when any step failed, after everything is written.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontracts.operators.reports import normalize_names, quality_report
-from tablecontracts.operators.rules import Suite
+from tablecontracts.operators.rules import Suite, load_suite
 from tablecontracts.operators.validate import RESULT_COLUMNS, evaluate
+from tablecontracts.plans.jobs import CATALOG, FILE_SUITE, LANDED, LINES, TABLE_SUITE
 from tablecontracts.plans.provider_files import checked_files
 from tablecontracts.sources import rawcsv
 from tablecontracts.sources.sinks import write_counted
+from tablecontracts.sources.tables import TableFolder, new_work_dir
 from tablecontracts.streaming.ingest import ingest_new_files, read_store
 
 STEP_SCHEMA = "step string, success boolean, rules_failed int, rows bigint, output string"
@@ -66,3 +68,14 @@ def scheduled_run(spark: SparkSession, manifest_dir: str, manifest_schema, lines
          f"{work}/quality_report"),
     ]
     return spark.createDataFrame(steps, STEP_SCHEMA)
+
+
+def provider_run(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """The scheduled run over a folder where announcements and lines of files land.
+
+    ``state`` is the folder of the raw store, the provider table and the reports;
+    a later run with the same folder takes only files that landed since.
+    """
+    tables = TableFolder(spark, tables_dir)
+    return scheduled_run(spark, tables.path(LANDED), tables(LANDED).schema, tables(LINES), load_suite(tables(CATALOG), FILE_SUITE),
+                         load_suite(tables(CATALOG), TABLE_SUITE), state or new_work_dir(spark, "provider_run"))

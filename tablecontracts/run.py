@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontracts.operators.reports import ContractViolation, raise_on_failure, verdict
-from tablecontracts.plans import jobs
+from tablecontracts.plans import jobs, pipeline
 
 #: Jobs whose rows say in `success` whether a rule, a validation or a step passed.
 CHECKS = {job.__name__: job for job in (
     jobs.validate_suite, jobs.provider_contract, jobs.validate_many, jobs.validate_provider_table,
-    jobs.validate_provider_file, jobs.suite_verdict, jobs.gated_load, jobs.record_rule_results)}
+    jobs.validate_provider_file, jobs.suite_verdict, jobs.gated_load, jobs.record_rule_results,
+    pipeline.provider_run)}
 
 
 def run_check(spark: SparkSession, job: Callable[..., DataFrame], folder: str, report: str, **settings: str) -> None:

@@ -12,21 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontracts.functions.salting import join_per_key
 from tablecontracts.operators.rules import Suite
 from tablecontracts.plans.provider_files import checked_files
-from tablecontracts.streaming.ingest import BATCH_COL, new_complete_files, run_manifest_stream, write_batch
+from tablecontracts.streaming.ingest import (
+    BATCH_COL,
+    lines_of,
+    log_taken,
+    new_complete_files,
+    run_manifest_stream,
+    write_batch,
+)
 
 
 def stream_file_validation(spark: SparkSession, manifest_dir: str, manifest_schema,
                            lines: DataFrame, suite: Suite, results: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_complete_files(batch, manifest_dir, results, batch_id)
-        file_lines = join_per_key(lines, new.select("file_name"), "file_name")
-        with checked_files(file_lines, suite) as checked:
+        new = new_complete_files(batch, manifest_dir, f"{results}/taken", batch_id)
+        with checked_files(lines_of(lines, new), suite) as checked:
             out = checked.join(new.withColumnRenamed("landed_at", "checked_file_landed_at"),
                                "file_name")
-            write_batch(out.withColumn(BATCH_COL, F.lit(batch_id)), results)
+            write_batch(out.withColumn(BATCH_COL, F.lit(batch_id)), f"{results}/rules")
+        log_taken(new, f"{results}/taken", batch_id)
 
     run_manifest_stream(spark, manifest_dir, manifest_schema, checkpoint, handle)
 
@@ -37,4 +43,4 @@ RESULTS_SCHEMA = ("file_name string, rule_pos int, check_type string, column_nam
 
 
 def read_results(spark: SparkSession, results: str) -> DataFrame:
-    return spark.read.schema(RESULTS_SCHEMA).parquet(results)
+    return spark.read.schema(RESULTS_SCHEMA).parquet(f"{results}/rules")

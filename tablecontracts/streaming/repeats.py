@@ -35,8 +35,9 @@ def run_repeat_flags(spark: SparkSession, source_dir: str, schema, key: str, fil
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows = batch.where(is_present(col(key), dtype)).select(
-            col(key).alias("npi"), col(file_col).alias("src_file"), col(time_col).alias("landed_at"))
+        # The salt comes from whole rows: of a common NPI, key, file and time alone are the same on all.
+        rows = with_salt(batch.where(is_present(col(key), dtype))).select(
+            SALT, col(key).alias("npi"), col(file_col).alias("src_file"), col(time_col).alias("landed_at"))
         mine = rows.groupBy("npi").agg(F.min(F.struct("landed_at", "src_file")).alias("b"))
         if path_exists(spark, seen_log):
             prior = (spark.read.schema(f"{_seen_schema(dtype)}, {BATCH_COL} bigint").parquet(seen_log).where(F.col(BATCH_COL) < batch_id)
@@ -54,7 +55,7 @@ def run_repeat_flags(spark: SparkSession, source_dir: str, schema, key: str, fil
             F.col("f").getField("src_file").alias("first_file"), F.lit(batch_id).alias(BATCH_COL))
         write_batch(new, seen_log)
         # A common NPI's rows are spread over many tasks by the salt.
-        hits = with_salt(rows).join(for_each_salt(first.select("npi", "f"), SALT), ["npi", SALT]).where(
+        hits = rows.join(for_each_salt(first.select("npi", "f"), SALT), ["npi", SALT]).where(
             F.col("landed_at") > F.col("f").getField("landed_at"))
         out = hits.select("npi", "src_file", "landed_at",
                           F.col("f").getField("src_file").alias("first_file"),

@@ -4,6 +4,7 @@ All rows are made up for these tests.
 """
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from tablecontracts.operators.duplicates import duplicate_key_groups
 from tablecontracts.operators.profiles import heavy_hitters
 from tablecontracts.operators.reports import ContractViolation
-from tablecontracts.run import run_check
+from tablecontracts.functions.salting import SALT, with_salt
+from tablecontracts.run import main, run_check
+from tablecontracts.sources.rawcsv import complete_files
 from tablecontracts.streaming import ingest, repeats
 
 LANDED = "file_name string, release string, source_url string, landed_at timestamp, byte_count bigint, expected_bytes bigint"
@@ -48,6 +51,39 @@ def test_an_incomplete_file_that_lands_first_is_taken_later(spark, scratch):
     assert [(r.line_no, r.landed_at) for r in rows] == [(1, at(1)), (2, at(1))]
 
 
+def test_a_batch_reads_its_own_files_only(spark, scratch):
+    schema = "file_name string, line_no bigint, line string"
+    lines = spark.createDataFrame([(f"{k}.csv", 1, "x") for k in range(9)], schema)
+    lines.write.partitionBy("file_name").parquet(f"{scratch}/lines")
+    stored = spark.read.schema(schema).parquet(f"{scratch}/lines")
+    new = spark.createDataFrame([("3.csv",)], "file_name string")
+    read = ingest.lines_of(stored, new).select("*", F.input_file_name().alias("path"))
+    assert re.search(r"PartitionFilters: \[[^]]*file_name", read._jdf.queryExecution().toString())
+    assert [r.file_name for r in read.collect()] == ["3.csv"]
+
+
+def test_the_scheduled_run_ends_with_a_failure_status(spark, data_dir, scratch, capsys):
+    # Announcements land as files of a folder.
+    for name in ("landed_files", "provider_lines", "rule_catalog"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    arguments = ["provider_run", f"{scratch}/in", f"{scratch}/report", "--state", f"{scratch}/state"]
+    for _ in range(2):
+        assert main(arguments) == 1
+    assert "validations failed" in capsys.readouterr().err
+    steps = {r.step: r for r in spark.read.parquet(f"{scratch}/report").collect()}
+    assert set(steps) == {"ingest", "file_check", "load", "table_check", "report"} and not steps["file_check"].success
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/provider_lines.parquet")
+    complete = complete_files(spark.read.parquet(f"{data_dir}/sf0.001/landed_files.parquet"))
+    assert ingest.read_store(spark, f"{scratch}/state/raw_store").count() == lines.join(complete, "file_name", "left_semi").count()
+    with pytest.raises(SystemExit):
+        main(["validate_many", "a", "b", "--state", "c"])
+
+
+def test_rows_of_a_common_key_have_many_salts(spark):
+    rows = spark.range(1000).select(F.lit(9).alias("npi"), F.lit("f").alias("src_file"), F.col("id").cast("string").alias("name"))
+    assert with_salt(rows).select(SALT).distinct().count() > 50
+
+
 def test_a_stream_without_repeated_keys_reads_as_empty(spark, scratch):
     schema = "npi bigint, src_file string, landed_at timestamp"
     source = f"{scratch}/source"
