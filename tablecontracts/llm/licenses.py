@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontracts.llm.words import PLAIN, Words, blocks, find_words, hash_of, text_of
+from tablecontracts.llm.words import PLAIN, Words, blocks, find_words, text_of
 from tablecontracts.sources.tables import TableFolder
 
 #: Phrases that name a licence, with its label.
@@ -56,8 +56,16 @@ class Notice(NamedTuple):
     block: int
 
 
+def _hashes(text: str) -> np.ndarray:
+    """A notice's or phrase's words, split as those of documents are."""
+    return find_words(text_of(pa.array([text])), PLAIN).hashes
+
+
 def _order(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """The words, those in the fewest documents first (ties by hash)."""
+    if not len(words):
+        return words
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words), np.int64)
         for batch in blocks(batches):
@@ -120,12 +128,14 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     phrase_labels and notice_labels (sorted, distinct), containment (the largest
     share of a notice that counts; 0 without one). A notice counts where a block
     holds `threshold` of its words. Null and empty texts have no words and no
-    labels. Every row gives a row; columns other than doc_id and text are
-    ignored.
+    labels. Notices and phrases are split into words as texts are; those without
+    words match nothing. Every row gives a row; columns other than doc_id and text
+    are ignored.
     """
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    split = {label: np.unique([hash_of(w) for w in text.split()]) for label, text in notices.items()}
-    order = _order(docs, np.unique(np.concatenate(list(split.values()))))
+    hashed = {label: _hashes(text) for label, text in notices.items()}
+    split = {label: np.unique(words) for label, words in hashed.items() if len(words)}
+    order = _order(docs, np.unique(np.concatenate([np.zeros(0, np.uint64), *split.values()])))
     known, codes = np.sort(order), np.argsort(order)
     listed = []
     for label, words in split.items():
@@ -133,8 +143,8 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         places = np.sort(codes[np.searchsorted(known, words)])
         held, rare = np.zeros((2, len(known) + 1), bool)
         held[places] = rare[places[:len(places) - least + 1]] = True
-        listed.append(Notice(label, held, rare, least, max(BLOCK_WORDS, 2 * len(notices[label].split()))))
-    hashed = [(np.array([hash_of(w) for w in phrase.split()]), label) for phrase, label in phrases.items()]
+        listed.append(Notice(label, held, rare, least, max(BLOCK_WORDS, 2 * len(hashed[label]))))
+    named_by = [(_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -142,13 +152,15 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
             n = len(batch)
             places = [[] for _ in range(n)]
             named, noticed, best = ([set() for _ in range(n)], [set() for _ in range(n)], np.zeros(n))
-            for phrase, label in hashed:
+            for phrase, label in named_by:
                 at = _phrase_places(words, phrase)
                 for row, place in zip((np.searchsorted(words.first, at, "right") - 1).tolist(), at.tolist(), strict=True):
                     places[row].append(place - int(words.first[row]))
                     named[row].add(label)
-            at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-            code = np.where(known[at] == words.hashes, codes[at], -1)
+            code = np.full(len(words.hashes), -1)
+            if listed:
+                at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+                code = np.where(known[at] == words.hashes, codes[at], -1)
             for notice in listed:
                 for row, share in _noticed(code, words.first, notice):
                     noticed[row].add(notice.label)

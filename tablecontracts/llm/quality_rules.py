@@ -25,6 +25,8 @@ MEASURES = {
     "word_length": ("word_chars / greatest(n_words, 1)", 0.3),
 }
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
 
 def text_counts(docs: DataFrame) -> DataFrame:
     """The documents with n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words in place of the text.
@@ -32,14 +34,15 @@ def text_counts(docs: DataFrame) -> DataFrame:
     Words stand between ASCII white space. A line counts where it holds a word,
     and as a duplicate where an earlier line of the text equals it. A word
     counts as repeated where it lies in a window of three words that the text
-    holds more than once. Null texts count as empty.
+    holds more than once. Null texts count as empty. Columns of these names that
+    the documents already have give way to the counts.
     """
     text = F.coalesce("text", F.lit(""))
     plain = text
     for symbol in _SYMBOLS:
         plain = F.replace(plain, F.lit(symbol), F.lit(""))
     split = docs.select(
-        *[c for c in docs.columns if c != "text"],
+        *[c for c in docs.columns if c not in ("text", *COUNTS)],
         F.array_remove(F.split(text, _SPACE), "").alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
         (F.length(text) - F.length(plain)).cast("long").alias("n_symbols"))

@@ -1,8 +1,8 @@
 """Secrets in texts: declared patterns, and formats learned from what they match.
 
 The patterns find labelled credentials in the corpus. A probabilistic automaton
-learns their formats, another one the formats of other long tokens. Every other
-long token is then judged by how much likelier the first makes it, which finds
+learns their formats, another one the formats of other long tokens. Whatever the
+patterns leave of a long token is then judged by how much likelier the first makes it, which finds
 credentials that no pattern describes, such as a bare key.
 """
 
@@ -21,11 +21,12 @@ from tablecontracts.sources.tables import TableFolder
 
 KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(
-    r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
+    r"(?ai:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Tokens long enough to be a secret of their own; they contain every access and hex match.
-_LONG = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_LEAST_TOKEN = 16
+_LONG = re.compile(rf"[A-Za-z0-9+/_.=-]{{{_LEAST_TOKEN},}}")
 _LEAST_VALUE = 6
 _LONGEST_EXAMPLE = 256
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("value_start", pa.int64()), ("end", pa.int64())])
@@ -41,7 +42,7 @@ class Span(NamedTuple):
 
 
 def declared_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
-    """What the declared patterns match, by start; and the long tokens that no match touches."""
+    """What the declared patterns match, by start; and what is left of long tokens outside of all matches."""
     found = []
     if ":" in text or "=" in text:
         found += [Span("assign", m.start(), m.start(1), m.end()) for m in _ASSIGN.finditer(text)
@@ -51,8 +52,17 @@ def declared_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
         for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
             found += [Span(kind, m.start(), m.start(), m.end()) for m in pattern.finditer(text, a, b)]
     found.sort(key=lambda s: (s.start, KINDS.index(s.kind)))
-    free = [(a, b) for a, b in tokens if not any(s.start < b and a < s.end for s in found)] if found else tokens
-    return found, free
+    # Both lists ascend, so one walk along both is enough. A match may reach into the next token.
+    free, k, covered = [], 0, 0
+    for a, b in tokens:
+        at = max(a, covered)
+        while k < len(found) and found[k].start < b:
+            free.append((at, found[k].start))
+            covered = max(covered, found[k].end)
+            at = max(at, covered)
+            k += 1
+        free.append((at, b))
+    return found, [(a, b) for a, b in free if b - a >= _LEAST_TOKEN]
 
 
 class SecretFormats(NamedTuple):
