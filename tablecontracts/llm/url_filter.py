@@ -10,12 +10,17 @@ repeats those rules on other hosts.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontracts.sources.tables import TableFolder, new_work_dir
 
+#: Items of a labelled url up to which FP-growth lists all their combinations.
+_MOST_ITEMS = 12
 #: Host and path prefix, with the verdict for urls on that host or below it.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,14 +68,19 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_count: i
     labelled rows). A rule is left out where one with fewer of its tokens has
     the same verdict and is as sure. A rule needs `least_count` rows, however many
     there are in all, so that rare hosts count too; among few rows the share
-    `least_support` is enough. Without rows there are none.
+    `least_support` is enough. Without rows there are none. Rules have
+    `most_tokens` tokens at most.
     """
     spark = labelled.sparkSession
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
-    total = baskets.count()
+    total, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
     if not total:
         return spark.createDataFrame([], "tokens array<string>, verdict string, confidence double, support double")
-    sets = FPGrowth(itemsCol="items", minSupport=min(least_support, (least_count - 0.5) / total)).fit(baskets).freqItemsets
+    support = min(least_support, (least_count - 0.5) / total)
+    if longest <= _MOST_ITEMS:
+        sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    else:
+        sets = _small_sets(baskets, math.ceil(support * total), most_tokens + 1)
     split = sets.where(F.size("items") <= most_tokens + 1).select(
         F.array_sort(F.filter("items", lambda i: ~i.startswith("verdict:"))).alias("tokens"),
         F.get(F.filter("items", lambda i: i.startswith("verdict:")), F.lit(0)).alias("verdict"), "freq")
@@ -86,6 +96,29 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_count: i
     return rules.join(repeated, ["tokens", "verdict"], "left_anti")
 
 
+def _small_sets(baskets: DataFrame, least: int, most: int) -> DataFrame:
+    """The same sets of items as FP-growth finds, with their `freq`, of `most` items at most.
+
+    FP-growth lists every frequent combination, which doubles with each item that
+    long baskets share. Here a set grows by one item at a time, and from frequent items
+    alone.
+    """
+    # Equal baskets are one row with their number.
+    baskets = baskets.groupBy(F.array_sort("items").alias("basket")).agg(F.count("*").alias("n"))
+    rows = baskets.select("basket", "n", F.explode("basket").alias("item"))
+    common = rows.groupBy("item").agg(F.sum("n").alias("freq")).where(F.col("freq") >= least)
+    held = rows.join(common, "item").groupBy("basket", "n").agg(F.array_sort(F.collect_list("item")).alias("held"))
+    found = [common.select(F.array("item").alias("items"), "freq")]
+    grown = F.expr("transform(held, h -> array(h))")
+    for _ in range(1, most):
+        # Each set is extended by the items after its last one, so that it comes up once.
+        grown = F.flatten(F.transform(grown, lambda s: F.transform(
+            F.filter("held", lambda h: h > F.element_at(s, -1)), lambda h: F.array_append(s, h))))
+        sets = held.select("n", F.explode(grown).alias("items")).groupBy("items").agg(F.sum("n").alias("freq"))
+        found.append(sets.where(F.col("freq") >= least))
+    return reduce(DataFrame.unionAll, found)
+
+
 def _parts(tokens: Column, most: int) -> Column:
     """All sorted combinations of fewer tokens than there are, for sorted tokens (`most` at most)."""
     return F.filter(F.transform(F.sequence(F.lit(1), F.lit(2 ** most - 1)), lambda mask: F.filter(
