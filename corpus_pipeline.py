@@ -22,7 +22,10 @@ from tablecontracts.sources.tables import TableFolder, new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = fit_quality(docs, TableFolder(spark, folder).table("labels").where(~held_out()))
-    return with_quality(docs, model, "_quality").where("_quality >= 0.3").select(docs.columns)
+    score = "quality"
+    while score in docs.columns:
+        score += "_"
+    return with_quality(docs, model, score).where(F.col(score) >= 0.3).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -153,7 +153,12 @@ def _candidates(members: DataFrame, nodes: DataFrame, forest: bool) -> DataFrame
     """
     parts = F.ceil(F.col("n") / _BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    spread = (members.join(nodes, "node").withColumn("parts", parts).withColumn("own", own)
+    placed = members.join(nodes, "node")
+    if not forest:
+        # Buckets whose nodes are all connected already are not copied at all.
+        several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        placed = placed.join(several.select("band").hint("merge"), "band")
+    spread = (placed.withColumn("parts", parts).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     groups = (spread.groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
               .agg(F.collect_list(F.struct("node", "signature", "root", "own")).alias("rows"),
@@ -280,9 +285,11 @@ def without_near_duplicates(docs: DataFrame, work: str) -> DataFrame:
     chosen = (classes.where("root is not null").groupBy("root").agg(F.min(first).alias("one")).select("one.*")
               .unionAll(classes.where("root is null").select(F.col("doc_id").isNull(), "doc_id", "text_key")))
     one, other = F.xxhash64("doc_id", "text_key"), F.hash("text_key", "doc_id")
-    chosen = chosen.select(one.alias("_one"), other.alias("_other"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text")).withColumns({"_one": one, "_other": other})
-    return keyed.join(chosen, ["_one", "_other"], "left_semi").dropDuplicates(["_one", "_other"]).select(docs.columns)
+    chosen = chosen.select(one.alias("one"), other.alias("other"))
+    # The documents' own columns stand apart, whatever their names.
+    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_key")).select(
+        "doc", one.alias("one"), other.alias("other"))
+    return keyed.join(chosen, ["one", "other"], "left_semi").dropDuplicates(["one", "other"]).select("doc.*")
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
