@@ -1,11 +1,12 @@
 """Line fates, proposed rules, repairs and first violations. All rows are made up or come from the test tables."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablecontracts.operators import proposals, repairs
+from tablecontracts.operators import proposals, repairs, shifts
 from tablecontracts.operators.line_fates import line_fates
 from tablecontracts.operators.reports import ContractViolation
 from tablecontracts.operators.rules import Rule, Suite, load_suite
@@ -114,3 +115,29 @@ def test_first_violations_match_a_replay(spark, data_dir, scratch):
     first = min((r.landed_at, r.src_file) for r in flagged)[1]
     with pytest.raises(ContractViolation, match="new violations"):
         curation.fail_on_new_violations(counts, first)
+
+
+def test_shifts_match_plain_python(spark):
+    rng = random.Random(1)
+    nan = float("nan")
+    rows = [("a", rng.choice([1.0, 2.5, 7.0, None, nan]), rng.choice("xyz")) for _ in range(300)]
+    rows += [("b", rng.gauss(3, 4), rng.choice(["x", None])) for _ in range(200)] + [("c", None, "x"), ("c", None, "w")]
+    df = spark.createDataFrame(rows, "src string, v double, t string")
+    got = {(r.file_name, r.column_name): r for r in shifts.value_shifts(shifts.value_counts(df, "src", ["v"], ["t"]), ["a", "b", "c"]).collect()}
+    assert set(got) == {(f, c) for f in "bc" for c in "vt"}
+    for (name, column), r in got.items():
+        here, before = ([row[1 + (column == "t")] for row in rows if row[0] == f] for f in (name, r.previous_file))
+        x, y = ([v for v in values if v is not None and v == v] for values in (here, before))
+        assert r.missing_change == pytest.approx((1 - len(x) / len(here)) - (1 - len(y) / len(before)))
+        if not x or not y:
+            assert r["shift"] is None
+        elif column == "v":
+            assert r["shift"] == pytest.approx(max(abs(sum(v <= at for v in x) / len(x) - sum(v <= at for v in y) / len(y)) for at in x + y))
+        else:
+            assert r["shift"] == pytest.approx(sum(abs(x.count(v) / len(x) - y.count(v) / len(y)) for v in set(x + y)) / 2)
+
+
+def test_shifts_of_landed_files(spark, data_dir):
+    got = curation.value_shift_by_file(spark, f"{data_dir}/odd").collect()
+    assert len(got) == 15 * len({r.file_name for r in got}) > 0
+    assert all(r["shift"] is None or 0 <= r["shift"] <= 1 for r in got)
