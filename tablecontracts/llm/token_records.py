@@ -185,6 +185,43 @@ def payload_ids(payload: bytes) -> tuple[int | None, np.ndarray]:
     return int(head["doc_id"]) if head["has_id"] else None, ids
 
 
+def fetch_records(chosen: DataFrame) -> DataFrame:
+    """The token ids of chosen rows of the index, in their order: doc_id and ids.
+
+    A training job shuffles the index, which is small, and reads the records by
+    file and offset, some megabytes at a time. Raises ValueError where a record
+    does not match its checksum.
+    """
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files, offsets, lengths = (batch.column(c).to_pylist() for c in ("file", "offset", "length"))
+            groups = np.cumsum(lengths) // _BUFFER if lengths else np.zeros(0)
+            for group in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(groups)) + 1):
+                records: dict[int, bytes] = {}
+                # Each file is opened once for its records, and read from its start to its end.
+                for k in sorted(group.tolist(), key=lambda k: (files[k], offsets[k])):
+                    if not records or files[k] != name:
+                        name = files[k]
+                        store, path = fs.FileSystem.from_uri(name)
+                        stream = store.open_input_file(path)
+                    records[k] = stream.read_at(lengths[k], offsets[k])
+                found = [payload_ids(_payload(records[k], files[k])) for k in group.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([d for d, _ in found], pa.int64()), pa.array([ids.astype(np.int64) for _, ids in found], pa.list_(pa.int64()))],
+                    ["doc_id", "ids"])
+
+    return chosen.select("file", "offset", "length").mapInArrow(fetch, "doc_id long, ids array<long>")
+
+
+def _payload(record: bytes, file: str) -> bytes:
+    """What a single record holds, checked."""
+    data = np.frombuffer(record, np.uint8)
+    stored = np.frombuffer(record[8:12] + record[-4:], "<u4")
+    if (masked(crc32c(data, np.array([0, 12]), np.array([8, len(data) - 4]))) != stored).any():
+        raise ValueError(f"{file}: a record does not match its checksum")
+    return record[12:-4]
+
+
 def read_token_records(index: DataFrame) -> DataFrame:
     """Read back every file that the index names: one row for each record.
 

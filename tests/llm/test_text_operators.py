@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,14 @@ def test_token_records_hold_the_tokenizers_ids(spark, odd, empty, scratch, vocab
     assert [r.n_tokens for r in got] == expected
     assert [r.start for r in got] == [sum(expected[:k]) for k in range(len(expected))]
     assert [r.doc_id for r in got] == [r.doc_id for r in rows]
+    ids = [[*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1] for r in rows]
+    assert [r.ids_crc32 for r in got] == [zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids]
+    # Single records through the index, in an order of their own.
+    shuffled = index.orderBy(F.xxhash64("offset", "shard"))
+    fetched = token_records.fetch_records(shuffled).collect()
+    assert [r.doc_id for r in fetched] == [r.doc_id for r in shuffled.collect()]
+    assert sorted(map(str, ((r.doc_id, r.ids) for r in fetched))) == sorted(map(str, zip((r.doc_id for r in rows), ids)))
+    assert token_records.fetch_records(index.limit(0)).count() == 0
     nothing = token_records.write_token_records(empty, f"{scratch}/b", vocabulary)
     assert token_records.read_token_records(nothing).count() == 0
 
@@ -144,15 +153,18 @@ def test_near_duplicates_match_all_pairs(spark, odd, scratch):
         for _ in range(rng.randrange(5)):
             words[rng.randrange(len(words))] = "changed"
         texts.append(" ".join(words))
-    sets = near_duplicates.shingle_sets(pa.array(texts))
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets.append({tuple(words[k:k + 5]) for k in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()})
     root = list(range(len(texts)))
-    links = [(a, b) for b in range(len(texts)) for a in range(b) if len(sets[a]) and near_duplicates.similar(sets[a], sets[b])]
+    links = [(a, b) for b in range(len(texts)) for a in range(b) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     for _ in range(10):
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, f"{scratch}/a").collect()}
-    assert got == dict(enumerate(root))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, f"{scratch}/a").collect()}
+    assert got == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
     kept = near_duplicates.without_near_duplicates(odd, f"{scratch}/b")
     assert kept.columns == odd.columns
     assert kept.where("text = 'same text'").count() == 1 and kept.where("text like 'zzz%'").count() == 1
