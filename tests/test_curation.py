@@ -113,6 +113,13 @@ def test_first_violations_match_a_replay(spark, data_dir, scratch):
         got = {(r.src_file, r.rule_pos, old): n for r in counts.collect() for old, n in ((False, r.new_violations), (True, r.known_violations)) if n}
         assert got == expected
     first = min((r.landed_at, r.src_file) for r in flagged)[1]
+    # A file that comes again without bad rows leaves no violation of its own.
+    folder = f"{scratch}/again"
+    good = with_breaks(records.where(F.col("src_file") == first), rules).where(F.size("broken_rules") == 0).limit(1)
+    good.select(records.columns).write.parquet(f"{folder}/provider_records.parquet")
+    spark.read.parquet(f"{path}/rule_catalog.parquet").write.parquet(f"{folder}/rule_catalog.parquet")
+    assert curation.new_violations(spark, folder, scratch).where(F.col("src_file") == first).isEmpty()
+    counts = curation.new_violations(spark, path, scratch)
     with pytest.raises(ContractViolation, match="new violations"):
         curation.fail_on_new_violations(counts, first)
 

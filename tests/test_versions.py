@@ -107,8 +107,8 @@ def test_boundaries_in_the_wrong_order_are_noticed(spark, standing):
 def test_incidents_of_separate_runs(spark, scratch):
     # Each letter is one run of a rule: failed, passed, or an error without a verdict.
     runs = {1: "fpffpf", 2: "pppppp", 3: "ffffff", 4: "pefepf"}
-    rows = [(rule, F_[c], k, f"file{k}") for rule, letters in runs.items() for k, c in enumerate(letters)
-            for F_ in [{"f": False, "p": True, "e": None}]]
+    success = {"f": False, "p": True, "e": None}
+    rows = [(rule, success[c], k, f"file{k}") for rule, letters in runs.items() for k, c in enumerate(letters)]
     results = spark.createDataFrame(rows, "rule_pos int, success boolean, unexpected_count long, run_file string").withColumn(
         "run_at", F.timestamp_seconds(F.col("unexpected_count") * 60))
     results = results.withColumns({f.name: F.lit(None).cast(f.dataType) for f in reports.HISTORY_SCHEMA if f.name not in results.columns})
