@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from tablecontracts.llm.words import blocks
 
-#: A bitmap has 2 ** 28 bits: 32 MB.
-BITS = 28
+#: A bitmap has 2 ** 27 bits: 16 MB.
+BITS = 27
 _MOST_HELD = 4 << 20
 
 

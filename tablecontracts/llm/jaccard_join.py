@@ -10,8 +10,8 @@ common shingles last. So every such shingle has a tree of its own, of the texts
 that start with it, and nothing has to be compared across trees. Trees of very
 many texts are split.
 
-Most links only confirm that a text belongs to a group. Hence the first rounds
-link each text to the likeliest one before it alone. Only the last one verifies
+Most links only confirm that a text belongs to a group. Hence a first round
+links each text to the likeliest one before it alone. The second one verifies
 all pairs of texts that are not connected yet.
 """
 
@@ -21,9 +21,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecontracts.functions.salting import is_small
 from tablecontracts.llm.frequent import frequent_bits, is_set
 from tablecontracts.llm.graphs import components
 from tablecontracts.llm.words import blocks, find_words, mixed, runs, text_of
@@ -32,11 +34,15 @@ from tablecontracts.sources.tables import TableFolder, new_work_dir
 SHINGLE = 4
 SIMILARITY = 85
 #: Groups that shingles are hashed into: the coordinates of a point.
-GROUPS = 256
+GROUPS = 128
 #: Texts with a shingle in common from which on it counts as common.
 COMMON = 64
+#: Shingles are counted whose hashes lie below this bound. First shingles have the lowest hashes, so others hardly matter.
+_COUNTED = np.uint64((3 << 64) // 10)
 #: First shingles by which the first round finds texts.
 _FIRST_KEYS = 3
+#: First shingles by which a pair that meets in several trees is told to be another tree's.
+_TOLD_BY = 6
 _LEAF = 32
 #: Texts that one tree holds, about.
 _TREE = 512
@@ -52,8 +58,14 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
 
 
-def _all_shingles(batch: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))])
+def _low_shingles(batch: pa.RecordBatch) -> np.ndarray:
+    """The shingles of a block's texts with low hashes, as often as they stand there."""
+    words = find_words(text_of(batch.column("text")))
+    rows, count = words.rows(), np.diff(words.first)
+    inside = np.flatnonzero(rows[:len(rows) - SHINGLE + 1] == rows[SHINGLE - 1:])
+    short = [runs(words.hashes[a:a + n], n) ^ np.uint64(n) for a, n in zip(words.first[:-1].tolist(), count.tolist()) if 0 < n < SHINGLE]
+    shingles = np.concatenate([runs(words.hashes, SHINGLE)[inside], *short])
+    return shingles[shingles < _COUNTED]
 
 
 def first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -68,14 +80,15 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 def points(sets: list[np.ndarray]) -> np.ndarray:
     """The counts of each set's shingles by group, up to 255."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    groups = (mixed(np.concatenate(sets)) >> np.uint64(56)).astype(np.int64)
+    groups = (mixed(np.concatenate(sets)) % np.uint64(GROUPS)).astype(np.int64)
     return np.minimum(np.bincount(rows * GROUPS + groups, minlength=len(sets) * GROUPS), 255).astype(np.uint8).reshape(-1, GROUPS)
 
 
-def _signed(docs: DataFrame, shared: list[np.ndarray]) -> DataFrame:
-    """Each document's set: its size, digest (node), point, and the first shingles that other texts have too."""
-    maps = docs.sparkSession.sparkContext.broadcast(shared)
+def _signed(docs: DataFrame, maps: Broadcast) -> DataFrame:
+    """Each document's set: its size, digest (node), point, and the first shingles that other texts have too.
 
+    `maps` holds the bitmaps of shingles that several texts have, and that very many have.
+    """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, common = maps.value
         for batch in blocks(batches):
@@ -83,12 +96,15 @@ def _signed(docs: DataFrame, shared: list[np.ndarray]) -> DataFrame:
             nodes, vectors, keys = ([None] * len(sets) for _ in range(3))
             full = [i for i, s in enumerate(sets) if len(s)]
             if full:
-                counts = points([sets[i] for i in full])
-                for i, vector in zip(full, counts):
-                    s = sets[i]
-                    first = first_shingles(s, is_set(common, s))
-                    nodes[i] = mixed(s).sum().tobytes() + np.bitwise_xor.reduce(mixed(s + np.uint64(1))).tobytes()
-                    vectors[i], keys[i] = vector.tobytes(), first[is_set(repeated, first)].view(np.int64)
+                values = np.concatenate(sets)
+                ends = np.cumsum([len(sets[i]) for i in full])
+                starts = np.append(0, ends[:-1])
+                sums, marks = np.add.reduceat(mixed(values), starts), np.bitwise_xor.reduceat(mixed(values + np.uint64(1)), starts)
+                is_common, counts = is_set(common, values), points([sets[i] for i in full])
+                for k, (i, a, b) in enumerate(zip(full, starts.tolist(), ends.tolist())):
+                    first = first_shingles(values[a:b], is_common[a:b])
+                    nodes[i] = sums[k].tobytes() + marks[k].tobytes()
+                    vectors[i], keys[i] = counts[k].tobytes(), first[is_set(repeated, first) | (first >= _COUNTED)].view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(nodes, pa.binary()), pa.array(vectors, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
@@ -172,9 +188,10 @@ def _spread(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, *along: np.nd
 def _compared(rows: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of nodes (a, b) that their points leave open.
 
-    `rows` has key, part, node, size, point, root and home; each key and part is
-    a tree. With `nearest`, each row gives the pair with the likeliest one before
-    it. Pairs of which no row is at home are left to the tree where one is.
+    `rows` has key, part, node, size, point, root, home and earlier; each key and
+    part is a tree. With `nearest`, each row gives the pair with the likeliest one
+    before it. Otherwise a pair that also shares one of its `earlier` keys is left
+    to that key's tree. Pairs of which no row is at home are left to the tree where one is.
     """
 
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
@@ -190,6 +207,14 @@ def _compared(rows: DataFrame, nearest: bool) -> DataFrame:
             order = np.lexsort((-likely, a))
             first = order[np.append(True, a[order][1:] != a[order][:-1])]
             a, b = a[first], b[first]
+        elif len(a):
+            used = np.unique(np.append(a, b))
+            keys = table["earlier"].combine_chunks().take(pa.array(tree.order[used]))
+            ends = np.cumsum(keys.value_lengths().to_numpy())
+            keys = np.split(keys.flatten().to_numpy(), ends[:-1])
+            earlier = {row: set(own.tolist()) for row, own in zip(used.tolist(), keys)}
+            new = [earlier[x].isdisjoint(earlier[y]) for x, y in zip(a.tolist(), b.tolist())]
+            a, b = a[new], b[new]
         nodes = table["node"].take(pa.array(tree.order)).combine_chunks()
         return pa.RecordBatch.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["a", "b"])
 
@@ -213,7 +238,7 @@ def _compared(rows: DataFrame, nearest: bool) -> DataFrame:
             yield pairs_of(held)
 
     dealt = rows.repartition("key", "part").sortWithinPartitions("key", "part", F.desc("home"))
-    return dealt.select("key", "part", "node", "size", "point", "root", "home").mapInArrow(compare, "a binary, b binary")
+    return dealt.select("key", "part", "node", "size", "point", "root", "home", "earlier").mapInArrow(compare, "a binary, b binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -250,7 +275,9 @@ def similar_texts(docs: DataFrame, work: str) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    signed = kept(_signed(keyed, frequent_bits(docs.select("text"), _all_shingles, [2, COMMON])), "signed")
+    maps = spark.sparkContext.broadcast(frequent_bits(docs.select("text"), _low_shingles, [2, COMMON]))
+    signed = kept(_signed(keyed, maps), "signed")
+    maps.destroy()
     nodes = kept(signed.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("example"),
         F.first("n_shingles").alias("size"), F.first("point").alias("point"), F.first("keys").alias("keys")), "nodes")
@@ -258,35 +285,42 @@ def similar_texts(docs: DataFrame, work: str) -> DataFrame:
     several = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # Neither side has a bound on its size, so both are always shuffled.
     members = kept(places.join(several.hint("merge"), "key"), "members")
-    wanted = members.select("node").distinct().join(nodes.select("node", "example"), "node").select(
-        "node", "example.doc_id", "example.text_key").alias("w")
-    texts = kept(keyed.alias("d").join(wanted.hint("merge"), F.expr("d.doc_id <=> w.doc_id and d.text_key = w.text_key"))
-                 .select("w.node", "d.text").dropDuplicates(["node"]), "texts")
-
-    points_of = nodes.join(texts.select("node"), "node", "left_semi").select("node", "size", "point")
-    roots = nodes.select("node", F.col("node").alias("root"))
+    points_of = nodes.join(members.select("node").distinct(), "node", "left_semi").select(
+        "node", "point", F.slice("keys", 1, _TOLD_BY).alias("told_by"))
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        """One text for each node of the pairs."""
+        ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+        wanted = ends.join(nodes, "node").select("node", "example.doc_id", "example.text_key")
+        wanted = F.broadcast(wanted) if is_small(wanted) else wanted.hint("merge")
+        return keyed.alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id and d.text_key = w.text_key")).select(
+            "w.node", "d.text").dropDuplicates(["node"])
+
+    roots = nodes.select("node", "size", F.col("node").alias("root"))
     links = None
-    for step, nearest in enumerate((True, True, False)):
+    for step, nearest in enumerate((True, False)):
         here = members.where(F.col("k") < _FIRST_KEYS) if step == 0 else members
         here = here.join(roots, "node")
-        by_root = here.groupBy("key", "root").agg(F.count("*").alias("n"))
-        # Trees that are one component need no look. Elsewhere, texts of the component with the most texts
-        # stay in their part of the tree, and all others visit every part.
+        by_root = here.groupBy("key", "root").agg(F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
+        # Trees that are one component need no look, nor do two texts of too different sizes. Elsewhere, texts of
+        # the component with the most texts stay in their part of the tree, and all others visit every part.
         trees = kept(by_root.groupBy("key").agg(F.sum("n").alias("n"), F.max_by("root", F.struct("n", "root")).alias("main"),
-                                                F.count("*").alias("roots")).where("roots > 1")
+                                                F.count("*").alias("roots"), F.min("low").alias("low"), F.max("high").alias("high"))
+                     .where(f"roots > 1 and (n > 2 or 100 * low >= {SIMILARITY} * high)")
                      .select("key", "main", F.ceil(F.col("n") / _TREE).cast("int").alias("parts")), f"{step}-trees")
         own = F.pmod(F.xxhash64("key", "node"), F.col("parts")).cast("int")
         visits = F.sequence(F.lit(0), F.col("parts") - 1) if not nearest else F.array("own")
         rows = (here.drop("n").join(trees, "key").withColumn("own", own)
                 .withColumn("part", F.explode(F.when(F.col("root") == F.col("main"), F.array("own")).otherwise(visits)))
-                .withColumn("home", F.col("part") == F.col("own")).join(points_of, "node"))
+                .withColumn("home", F.col("part") == F.col("own")).join(points_of, "node")
+                .withColumn("earlier", F.slice("told_by", 1, F.lit(0) if nearest else F.col("k"))))
         pairs = kept(_compared(rows, nearest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                      f"{step}-pairs")
-        new = _verified(pairs, texts)
+        new = _verified(pairs, kept(texts_of(pairs), f"{step}-texts"))
         links = kept(new if links is None else new.unionAll(links), f"{step}-links")
         found = components(links, f"{work}/{step}-components")
         links = found.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a != b")
-        roots = kept(nodes.select("node").join(found, "node", "left").select("node", F.coalesce("root", "node").alias("root")),
+        roots = kept(nodes.select("node", "size").join(found, "node", "left").select("node", "size", F.coalesce("root", "node").alias("root")),
                      f"{step}-roots")
 
     named = nodes.select("node", "least_id").join(roots, "node")
