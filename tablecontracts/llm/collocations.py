@@ -48,7 +48,8 @@ def _words_of(batch: pa.RecordBatch) -> tuple[Text, Words, np.ndarray, np.ndarra
     names = text_of(langs.dictionary)
     marks = span_hashes(names, names.offsets[:-1], names.offsets[1:], fold=False)
     rows = found.rows()
-    keys = found.hashes ^ marks[langs.indices.to_numpy()[rows]] if len(rows) else found.hashes
+    # Not simply combined by XOR: a word that is spelled like its language would get the key 0, which stands for no word.
+    keys = found.hashes + marks[langs.indices.to_numpy()[rows]] * _STEP if len(rows) else found.hashes
     is_word = _CLASSES[text.data[found.starts]] == 1
     followed = np.zeros(len(rows), bool)
     followed[:-1] = is_word[:-1] & is_word[1:] & (rows[:-1] == rows[1:])

@@ -55,3 +55,9 @@ def test_only_the_best_are_ranked(spark, scratch, monkeypatch):
     frame = spark.createDataFrame([(1, t, lang, "", 1) for t, lang in docs], SCHEMA)
     assert sorted(tuple(r) for r in C.collocations(frame, f"{scratch}/a").collect()) == counted(docs, 3)
     assert C.collocations(frame.limit(0), f"{scratch}/b").count() == 0
+
+
+def test_words_spelled_like_their_language_count(spark, scratch):
+    docs = [("is it an en dash, it is de facto", lang) for lang in ("it", "is", "de", "en", None)] * 12 + [("und so weiter", None)] * 12
+    frame = spark.createDataFrame([(1, t, lang, "", 1) for t, lang in docs], SCHEMA)
+    assert sorted(tuple(r) for r in C.collocations(frame, scratch).collect()) == counted(docs)
