@@ -67,11 +67,22 @@ def write_batch(df: DataFrame, store: str, *within: str) -> None:
      .partitionBy(BATCH_COL, *within).parquet(store))
 
 
+def file_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of a folder as a stream.
+
+    Every batch has fixed costs, and a large table lands as many part files, so
+    a batch takes all files that are new unless ``files_per_batch`` is given.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
+
+
 def run_manifest_stream(spark: SparkSession, manifest_dir: str, manifest_schema,
                         checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process every announcement not yet processed, then stop."""
-    stream = spark.readStream.schema(manifest_schema).parquet(manifest_dir)
-    q = (stream.writeStream.foreachBatch(handle)
+    q = (file_stream(spark, manifest_dir, manifest_schema).writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

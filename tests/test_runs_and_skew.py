@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablecontracts.operators.duplicates import duplicate_key_groups
 from tablecontracts.operators.profiles import heavy_hitters
 from tablecontracts.operators.reports import ContractViolation
-from tablecontracts.functions.salting import SALT, with_salt
+from tablecontracts.functions.salting import SALT, for_each_salt, with_salt
 from tablecontracts.run import main, run_check
 from tablecontracts.sources.rawcsv import complete_files
 from tablecontracts.streaming import ingest, repeats
@@ -108,3 +108,10 @@ def test_heavy_hitters_of_many_rows_have_exact_counts(spark):
         .otherwise(F.col("id").cast("string")).alias("v"))
     found = {(r.value, r.is_null): r.approx_rows for r in heavy_hitters(rows, ["v"]).collect()}
     assert found == {(None, True): n / 4, ("often", False): n / 4}
+
+
+def test_keys_repeated_for_each_salt_are_not_broadcast(spark):
+    rows = with_salt(spark.range(1000).withColumnRenamed("id", "npi"))
+    joined = rows.join(for_each_salt(spark.range(5).withColumnRenamed("id", "npi"), SALT), ["npi", SALT])
+    assert joined.count() == 5
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
