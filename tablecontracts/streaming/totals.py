@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablecontracts.functions.columns import col, is_present
 from tablecontracts.operators.rules import ROW_LEVEL_CHECKS, UNIQUE, Suite
 from tablecontracts.operators.validate import bind_suite, breaks
-from tablecontracts.streaming.ingest import BATCH_COL, write_batch
+from tablecontracts.streaming.ingest import BATCH_COL, file_stream, write_batch
 
 ROWS_KEY = 0
 
@@ -54,10 +54,12 @@ def contributions(df: DataFrame, suite: Suite) -> DataFrame:
 
 
 def run_rule_totals(spark: SparkSession, source_dir: str, schema, suite: Suite, log: str,
-                    checkpoint: str, files_per_batch: int = 1) -> None:
-    """Consume every new source file and log the changed running totals."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+                    checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Consume every new source file and log the changed running totals.
+
+    All that has landed is one batch unless ``files_per_batch`` is given.
+    """
+    stream = file_stream(spark, source_dir, schema, files_per_batch)
     counts = contributions(stream, suite).groupBy("rule_pos", "value").agg(
         F.count(F.lit(1)).alias("n"))
 

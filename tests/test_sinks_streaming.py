@@ -179,3 +179,14 @@ def test_stream_repeat_flags_match_brute_force(spark, scratch):
             first = min((o.landed_at, o.src_file) for o in rows if o.npi == r.npi)
             want.append((r.npi, r.src_file, first[1]))
     assert got == sorted(want)
+
+
+def test_part_files_that_landed_together_are_one_batch(spark, scratch):
+    df = _provider_like(spark)
+    source, log = f"{scratch}/src", f"{scratch}/log"
+    df.repartition(5).write.parquet(source)
+    suite = Suite("t", None, (Rule(1, "not_null", "pay"), Rule(2, "unique", "npi")))
+    totals.run_rule_totals(spark, source, df.schema, suite, log, f"{scratch}/ck")
+    assert spark.read.parquet(log).select("batch_id").distinct().count() == 1
+    got = {r.rule_pos: r.unexpected_count for r in totals.current_totals(spark, log, suite, df.schema).collect()}
+    assert got == {r.rule_pos: r.unexpected_count for r in evaluate(df, suite).collect()}
