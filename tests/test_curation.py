@@ -1,6 +1,7 @@
 """Line fates, proposed rules, repairs and first violations. All rows are made up or come from the test tables."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -144,6 +145,19 @@ def test_shifts_match_plain_python(spark):
             assert r["shift"] == pytest.approx(sum(abs(x.count(v) / len(x) - y.count(v) / len(y)) for v in set(x + y)) / 2)
 
 
+def test_values_of_one_file_are_spread_over_tasks(spark):
+    df = spark.range(100).selectExpr("if(id < 90, 'a', 'b') AS src", "double(id) AS v", "string(id) AS t")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables that are too large to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = shifts.value_shifts(shifts.value_counts(df, "src", ["v"], ["t"]), ["a", "b"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\((file_name|previous_file)#\d+, \d+", plan)
+
+
 def test_shifts_of_landed_files(spark, data_dir):
     got = curation.value_shift_by_file(spark, f"{data_dir}/odd").collect()
     assert len(got) == 15 * len({r.file_name for r in got}) > 0
