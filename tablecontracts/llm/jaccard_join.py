@@ -281,8 +281,12 @@ def similar_texts(docs: DataFrame, work: str) -> DataFrame:
     nodes = kept(signed.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("example"),
         F.first("n_shingles").alias("size"), F.first("point").alias("point"), F.first("keys").alias("keys")), "nodes")
-    places = nodes.select("node", F.posexplode("keys").alias("k", "key"))
-    several = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    places = nodes.select("node", F.posexplode("keys").alias("k", "key")).repartition("key")
+    # Keys of the very same texts would make the same tree many times: the first one in the order of shingles stands for all.
+    digest = F.xxhash64("node")
+    several = (places.groupBy("key").agg(F.count("*").alias("n"), F.min(digest).alias("least"), F.bit_xor(digest).alias("mark"),
+                                         F.min_by("k", digest).alias("k"))
+               .where("n > 1").groupBy("n", "least", "mark").agg(F.min_by("key", "k").alias("key")).select("key", "n"))
     # Neither side has a bound on its size, so both are always shuffled.
     members = kept(places.join(several.hint("merge"), "key"), "members")
     points_of = nodes.join(members.select("node").distinct(), "node", "left_semi").select(

@@ -68,6 +68,13 @@ def test_empty_tables_and_null_ids(spark, scratch):
     assert J.similar_texts(docs.limit(0), f"{scratch}/b").count() == 0
 
 
+def test_texts_meet_once_however_many_shingles_they_share(spark, scratch):
+    words = [f"w{k}" for k in range(400)]
+    docs = spark.createDataFrame([(k, " ".join([*words, *["end"] * k]), "", 1) for k in range(2)], SCHEMA)
+    assert {r.component_id for r in J.similar_texts(docs, scratch).collect()} == {0}
+    assert spark.read.parquet(f"{scratch}/members").count() == 2
+
+
 def test_trees_lose_no_similar_pair():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, (6, 600), dtype=np.uint64)
