@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablecontracts.llm import (
-    bpe, checksums, decontaminate, graphs, licenses, lm_score, near_duplicates, quality_model, quality_rules, secrets,
+    bpe, checksums, context_mixing, decontaminate, graphs, licenses, lm_score, near_duplicates, quality_model, quality_rules, secrets,
     token_records, url_filter, word_contexts)
 from tablecontracts.llm.words import blocks, find_words, hash_of, text_of
 
@@ -271,6 +271,25 @@ def test_model_score_depends_on_word_order_and_repetition(spark, scratch):
     assert ordered < 0.6 * mixed_up and repeats < 0.8 * mixed_repeats
 
 
+def test_spelling_is_fitted_to_every_word(spark):
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("abcdefg", k=rng.randrange(1, 9))) for _ in range(3000)})
+    times = np.array([rng.choice([1, 1, 2, 40]) for _ in words])
+    rows = [(k, w, int(n)) for k, (w, n) in enumerate(zip(words, times))]
+    counts = spark.createDataFrame(rows, "key long, word string, n long").repartition(3)
+    got = lm_score.fit_language_model(counts).mixer
+    words = [w.encode() for w in words]
+    slots = context_mixing.count_bits(words, times)
+    left, fit = context_mixing.without_one(slots), context_mixing.Fit()
+    costs = []
+    for _ in range(lm_score._PASSES):
+        sums = context_mixing.tally(fit.next, left, words, times)
+        fit.add(sums)
+        costs.append(fit.costs.sum())
+    assert costs == sorted(costs, reverse=True) and costs[-1] < costs[0]
+    assert np.allclose(got.weights, fit.best, atol=1e-4) and np.allclose(got.refined, fit.mixer(slots).refined, atol=1e-4)
+
+
 def test_probabilities_of_all_texts_add_up_to_one_at_most():
     texts = [" ".join(words) for n in range(10) for words in itertools.product("ab", repeat=n)]
     found = word_contexts.runs_of(text_of(pa.array(texts)))
