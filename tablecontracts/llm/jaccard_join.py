@@ -7,8 +7,9 @@ the leaves that remain; what passes is verified on the full sets.
 
 Similar texts always share one of their first shingles in an order that puts
 common shingles last. So every such shingle has a tree of its own, of the texts
-that start with it, and nothing has to be compared across trees. Trees of very
-many texts are split.
+that start with it, and nothing has to be compared across trees. A pair belongs
+to the tree of the first shingle that it shares: there, it has no more in common
+than what both texts hold from that shingle on. Trees of very many texts are split.
 
 Most links only confirm that a text belongs to a group. Hence a first round
 links each text to the likeliest one before it alone. The second one verifies
@@ -41,7 +42,7 @@ COMMON = 64
 _COUNTED = np.uint64((3 << 64) // 10)
 #: First shingles by which the first round finds texts.
 _FIRST_KEYS = 3
-#: First shingles by which a pair that meets in several trees is told to be another tree's.
+#: First shingles, of all and of those that may be common, by which a pair that meets in several trees is told to be another tree's.
 _TOLD_BY = 6
 _LEAF = 32
 #: Texts that one tree holds, about.
@@ -85,15 +86,17 @@ def points(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, maps: Broadcast) -> DataFrame:
-    """Each document's set: its size, digest (node), point, and the first shingles that other texts have too.
+    """Each document's set: its size, digest (node), point, and the first shingles that other texts have too (keys).
 
+    `rests` has the number of shingles from each key on, in their order, and
+    `rare` that of the keys before those that may be common.
     `maps` holds the bitmaps of shingles that several texts have, and that very many have.
     """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, common = maps.value
         for batch in blocks(batches):
             sets = shingle_sets(batch.column("text"))
-            nodes, vectors, keys = ([None] * len(sets) for _ in range(3))
+            nodes, vectors, keys, rests, rare = ([None] * len(sets) for _ in range(5))
             full = [i for i, s in enumerate(sets) if len(s)]
             if full:
                 values = np.concatenate(sets)
@@ -103,15 +106,19 @@ def _signed(docs: DataFrame, maps: Broadcast) -> DataFrame:
                 is_common, counts = is_set(common, values), points([sets[i] for i in full])
                 for k, (i, a, b) in enumerate(zip(full, starts.tolist(), ends.tolist())):
                     first = first_shingles(values[a:b], is_common[a:b])
+                    at = np.flatnonzero(is_set(repeated, first) | (first >= _COUNTED))
                     nodes[i] = sums[k].tobytes() + marks[k].tobytes()
-                    vectors[i], keys[i] = counts[k].tobytes(), first[is_set(repeated, first) | (first >= _COUNTED)].view(np.int64)
+                    vectors[i], keys[i], rests[i] = counts[k].tobytes(), first[at].view(np.int64), (b - a - at).astype(np.int32)
+                    rare[i] = int(np.searchsorted(at, np.count_nonzero(~is_common[a:b] & (values[a:b] < _COUNTED))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(nodes, pa.binary()), pa.array(vectors, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n_shingles", "node", "point", "keys"])
+                 pa.array(nodes, pa.binary()), pa.array(vectors, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(rests, pa.list_(pa.int32())), pa.array(rare, pa.int32())],
+                ["doc_id", "text_key", "n_shingles", "node", "point", "keys", "rests", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {kind}, text_key long, n_shingles long, node binary, point binary, keys array<long>")
+    return docs.mapInArrow(sign, f"doc_id {kind}, text_key long, n_shingles long, node binary, point binary, keys array<long>, "
+                                 "rests array<int>, rare int")
 
 
 def _may_be_similar(shared: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -124,9 +131,11 @@ class Tree:
 
     `trees` tells the tree of each row, ascending. `sizes` are the sets' sizes,
     `roots` the components, and `home` is false for rows that only visit a tree.
+    `rests` limits what a set can share with others of its tree (default: its size).
     """
 
-    def __init__(self, trees: np.ndarray, counts: np.ndarray, sizes: np.ndarray, roots: np.ndarray, home: np.ndarray):
+    def __init__(self, trees: np.ndarray, counts: np.ndarray, sizes: np.ndarray, roots: np.ndarray, home: np.ndarray,
+                 rests: np.ndarray | None = None):
         # Sort-tile: by size, in tiles of some leaves by where the first groups' shingles lie.
         by_size = np.lexsort((sizes, trees))
         rank = np.empty(len(trees), np.int64)
@@ -134,6 +143,7 @@ class Tree:
         lean = counts[:, :GROUPS // 4].sum(axis=1, dtype=np.int64)
         self.order = np.lexsort((lean, rank // (8 * _LEAF), trees))
         self.trees, self.counts, self.sizes, self.roots, self.home = (x[self.order] for x in (trees, counts, sizes, roots, home))
+        self.rests = self.sizes if rests is None else rests[self.order]
         # What counts beyond 255 have lost.
         self.lost = self.sizes - self.counts.sum(axis=1, dtype=np.int64)
         starts = np.flatnonzero(np.append(True, self.trees[1:] != self.trees[:-1]))
@@ -143,7 +153,7 @@ class Tree:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows that may be similar, in different components and the same tree, and their greatest similarity."""
-        most = [np.maximum.reduceat(x, self.leaves) for x in (self.counts, self.lost, self.sizes, self.roots, self.home)]
+        most = [np.maximum.reduceat(x, self.leaves) for x in (self.counts, self.lost, self.sizes, self.roots, self.home, self.rests)]
         low_size, low_root = np.minimum.reduceat(self.sizes, self.leaves), np.minimum.reduceat(self.roots, self.leaves)
         tree = self.trees[self.leaves]
         first = np.searchsorted(tree, tree)
@@ -156,7 +166,7 @@ class Tree:
         for at in range(0, len(one), _PAIRS_AT_ONCE):
             a, b = one[at:at + _PAIRS_AT_ONCE], other[at:at + _PAIRS_AT_ONCE]
             bound = np.minimum(most[0][a], most[0][b]).sum(axis=1, dtype=np.int64) + np.minimum(most[1][a], most[1][b])
-            left = _may_be_similar(bound, low_size[a], low_size[b])
+            left = _may_be_similar(np.minimum(bound, np.minimum(most[5][a], most[5][b])), low_size[a], low_size[b])
             found.append((a[left], b[left]))
         one, other = (np.concatenate(x) for x in zip(*found)) if found else (one, other)
 
@@ -167,6 +177,7 @@ class Tree:
             pair, b, a = _spread(pair, self.leaves[before][pair], np.minimum(self.ends[before][pair], a), a)
             left = (self.roots[a] != self.roots[b]) & (self.home[a] | self.home[b])
             left &= (100 * self.sizes[a] >= SIMILARITY * self.sizes[b]) & (100 * self.sizes[b] >= SIMILARITY * self.sizes[a])
+            left &= _may_be_similar(np.minimum(self.rests[a], self.rests[b]), self.sizes[a], self.sizes[b])
             a, b = a[left], b[left]
             for k in range(0, len(a), _PAIRS_AT_ONCE):
                 x, y = a[k:k + _PAIRS_AT_ONCE], b[k:k + _PAIRS_AT_ONCE]
@@ -188,20 +199,20 @@ def _spread(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, *along: np.nd
 def _compared(rows: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of nodes (a, b) that their points leave open.
 
-    `rows` has key, part, node, size, point, root, home and earlier; each key and
-    part is a tree. With `nearest`, each row gives the pair with the likeliest one
+    `rows` has key, part, node, size, rest, point, root, home and earlier; each key
+    and part is a tree. With `nearest`, each row gives the pair with the likeliest one
     before it. Otherwise a pair that also shares one of its `earlier` keys is left
     to that key's tree. Pairs of which no row is at home are left to the tree where one is.
     """
 
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        keys, parts, sizes = (table[c].to_numpy() for c in ("key", "part", "size"))
+        keys, parts, sizes, rests = (table[c].to_numpy() for c in ("key", "part", "size", "rest"))
         trees = np.cumsum(np.append(0, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])))
         counts = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, GROUPS)
         # Roots only have to be told apart: they are numbered in their order of appearance.
         roots = table["root"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-        tree = Tree(trees, counts, sizes, roots, table["home"].to_numpy(zero_copy_only=False))
+        tree = Tree(trees, counts, sizes, roots, table["home"].to_numpy(zero_copy_only=False), rests.astype(np.int64))
         a, b, likely = tree.pairs()
         if nearest and len(a):
             order = np.lexsort((-likely, a))
@@ -238,7 +249,7 @@ def _compared(rows: DataFrame, nearest: bool) -> DataFrame:
             yield pairs_of(held)
 
     dealt = rows.repartition("key", "part").sortWithinPartitions("key", "part", F.desc("home"))
-    return dealt.select("key", "part", "node", "size", "point", "root", "home", "earlier").mapInArrow(compare, "a binary, b binary")
+    return dealt.select("key", "part", "node", "size", "rest", "point", "root", "home", "earlier").mapInArrow(compare, "a binary, b binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -280,8 +291,10 @@ def similar_texts(docs: DataFrame, work: str) -> DataFrame:
     maps.destroy()
     nodes = kept(signed.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("example"),
-        F.first("n_shingles").alias("size"), F.first("point").alias("point"), F.first("keys").alias("keys")), "nodes")
-    places = nodes.select("node", F.posexplode("keys").alias("k", "key")).repartition("key")
+        F.first("n_shingles").alias("size"), F.first("point").alias("point"), F.first("keys").alias("keys"),
+        F.first("rests").alias("rests"), F.first("rare").alias("rare")), "nodes")
+    places = (nodes.select("node", F.posexplode(F.arrays_zip("keys", "rests")).alias("k", "place"))
+              .select("node", "k", F.col("place.keys").alias("key"), F.col("place.rests").alias("rest")).repartition("key"))
     # Keys of the very same texts would make the same tree many times: the first one in the order of shingles stands for all.
     digest = F.xxhash64("node")
     several = (places.groupBy("key").agg(F.count("*").alias("n"), F.min(digest).alias("least"), F.bit_xor(digest).alias("mark"),
@@ -290,7 +303,8 @@ def similar_texts(docs: DataFrame, work: str) -> DataFrame:
     # Neither side has a bound on its size, so both are always shuffled.
     members = kept(places.join(several.hint("merge"), "key"), "members")
     points_of = nodes.join(members.select("node").distinct(), "node", "left_semi").select(
-        "node", "point", F.slice("keys", 1, _TOLD_BY).alias("told_by"))
+        "node", "point", "rare", F.slice("keys", 1, _TOLD_BY).alias("told_by"),
+        F.slice("keys", F.col("rare") + 1, _TOLD_BY).alias("then_by"))
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         """One text for each node of the pairs."""
@@ -317,7 +331,8 @@ def similar_texts(docs: DataFrame, work: str) -> DataFrame:
         rows = (here.drop("n").join(trees, "key").withColumn("own", own)
                 .withColumn("part", F.explode(F.when(F.col("root") == F.col("main"), F.array("own")).otherwise(visits)))
                 .withColumn("home", F.col("part") == F.col("own")).join(points_of, "node")
-                .withColumn("earlier", F.slice("told_by", 1, F.lit(0) if nearest else F.col("k"))))
+                .withColumn("earlier", F.slice("told_by", 1, F.lit(0)) if nearest else F.concat(
+                    F.slice("told_by", 1, F.col("k")), F.slice("then_by", 1, F.greatest(F.col("k") - F.col("rare"), F.lit(0))))))
         pairs = kept(_compared(rows, nearest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                      f"{step}-pairs")
         new = _verified(pairs, kept(texts_of(pairs), f"{step}-texts"))

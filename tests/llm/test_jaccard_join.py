@@ -90,3 +90,23 @@ def test_trees_lose_no_similar_pair():
     similar = {(i, j) for j in range(300) for i in range(j) if trees[i] == trees[j]
                and 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))}
     assert similar and similar <= found and len(found) < 4 * len(similar)
+
+
+def test_pairs_that_share_late_shingles_alone_are_not_named_again_and_again(spark, scratch, monkeypatch):
+    named, compared = [], J._compared
+
+    def counted(rows, nearest):
+        pairs = compared(rows, nearest)
+        named.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(J, "_compared", counted)
+    monkeypatch.setattr(J, "COMMON", 4)
+    # Texts that share one long, common passage; each one's other words stand in a single text besides.
+    passage = " ".join(f"p{k}" for k in range(3000))
+    other = [" ".join(f"t{n}w{k}" for k in range(600)) for n in range(12)]
+    texts = [f"{passage} {o}" for o in other] + [f"own{n} {o}" for n, o in enumerate(other)]
+    docs = spark.createDataFrame([(k, t, "", 1) for k, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.component_id for r in J.similar_texts(docs, scratch).collect()}
+    assert got == {k: root for k, (_, root) in expected(texts).items()}
+    assert sum(named) <= 12 * 11
