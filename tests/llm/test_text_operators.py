@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -307,3 +308,19 @@ def test_native_counts_match_plain_python(odd):
         covered = {k + i for k, w in enumerate(windows) if (len(set(windows)) == 1 < len(windows) or windows.count(w) > 1) for i in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+
+
+def test_runs_are_counted_in_all_other_chunks_and_take_little_room(spark):
+    rng = random.Random(8)
+    chunks = [[prose(rng, 3000, 90), prose(rng, 2000, 90), None] for _ in range(3)]
+    rows = [(k, 30 << 20, [t or "" for t in texts]) for k, texts in enumerate(chunks)]
+    # The first text of each chunk is a learned one; each text is a block of its own.
+    read = lambda data: [(text_of(pa.array([t.as_py()])), np.array([int(k == 0)])) for k, t in enumerate(data.values)]
+    found = word_contexts.other_totals(spark.createDataFrame(rows, "chunk long, size long, data array<string>"), read).toArrow()
+    runs = [[word_contexts.runs_of(text_of(pa.array([t]))).hashes.tolist() for t in texts] for texts in chunks]
+    for k in range(3):
+        totals = word_contexts.joined_totals(found.filter(pa.array([c == k for c in found["chunk"].to_pylist()])))
+        learned = Counter(h for j in range(3) if j != k for h in runs[j][0])
+        assert totals.tolist() == [learned[h] for h in sorted({h for own in runs[k] for h in own})]
+    hashes = np.unique(word_contexts.runs_of(text_of(pa.array([prose(rng, 200_000, 5000)]))).hashes)
+    assert len(word_contexts.packed(np.diff(hashes))) < 4.5 * len(hashes)
